@@ -25,9 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
@@ -36,7 +36,16 @@ def _norm(v):
 
 
 def _key(r):
-    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in r)
+    return tuple((x is None, type(x).__name__, round(x, 4) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in r)
+
+
+def _same(g, w) -> bool:
+    if isinstance(g, float) and isinstance(w, (float, int)) and not isinstance(w, bool):
+        return math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(w, float) and isinstance(g, int) and not isinstance(g, bool):
+        return math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9)
+    return g == w
 
 
 def normalize(data) -> list[tuple]:
@@ -50,4 +59,4 @@ def assert_same(df, base: str, sql: str, ordered_by: str | None = None) -> None:
     want = normalize(want)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (g, w)
