@@ -103,10 +103,3 @@ EVENTS_LOAD_SQL = """
 SELECT DISTINCT e.customer_id, e.plan_id, c.plan_name, e.start_date
 FROM plan_events e JOIN plan_catalog c ON e.plan_id = c.plan_id
 WHERE e.customer_id IS NOT NULL AND e.start_date IS NOT NULL"""
-
-CURRENT_PLAN_SQL = """
-WITH e AS (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_events
-           WHERE plan_id IS NOT NULL AND start_date IS NOT NULL)
-SELECT customer_id, arg_max(plan_id, (start_date, plan_id)) AS current_plan_id,
-       MAX(start_date) AS since_date, COUNT(*)::BIGINT AS changes
-FROM e GROUP BY customer_id"""

@@ -44,18 +44,8 @@ def load_typed(spark: SparkSession, paths: str | Sequence[str], schema: StructTy
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(list(paths))
     )
     return cast_text(raw, schema)
-
-
-def write_text_batches(df: DataFrame, folder: str, batch_col, header: bool = True) -> str:
-    """Write ``df`` as delimited text, one subfolder per value of ``batch_col``.
-
-    Values are written as text and NULL as an empty field.  Returns ``folder``.
-    """
-    out = df.select([F.col(c).cast("string").alias(c) for c in df.columns] + [batch_col.alias("batch")])
-    (out.write.mode("errorifexists").partitionBy("batch")
-        .option("header", header).option("nullValue", "").option("emptyValue", "")
-        .csv(folder))
-    return folder
