@@ -4,7 +4,8 @@
 joins the node table with itself so that every node's known ancestor chain doubles in
 length.  A walk of up to ``max_steps`` links therefore needs only about
 ``log2(max_steps)`` joins, whatever the tree's shape, and every round is a distributed
-equi-join; lineage is cut after each round with ``checkpoint()``.
+equi-join; lineage is cut after each round with ``checkpoint()``, and the rounds stop
+as soon as every walk has ended.
 """
 
 from __future__ import annotations
@@ -76,6 +77,9 @@ def tree_paths(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_i
             bad.alias("bad"),
         ).checkpoint()
         reach = 2 * reach + 1
+        # Stop once every walk has ended (a root reached or marked bad).
+        if state.where(F.col("up").isNotNull() & ~F.col("bad")).isEmpty():
+            break
     parents = base.where(F.col("__pid").isNotNull()).select(F.col("__pid").alias("__p")).distinct()
     done = ~F.col("bad") & F.col("up").isNull()
     result = (state.join(parents, state["id"] == parents["__p"], "left")

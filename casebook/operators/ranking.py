@@ -15,18 +15,31 @@ from pyspark.sql import functions as F
 
 
 def extreme_rows(df: DataFrame, measure: str, by: Sequence[str] = (), largest: bool = True,
-                 round_to: int | None = None, extreme_name: str | None = None) -> DataFrame:
+                 round_to: int | None = None, extreme_name: str | None = None,
+                 aggregated: bool = False) -> DataFrame:
     """Keep every row whose ``measure`` equals its group's maximum (or minimum).
 
     Ties are all kept.  NULL measures never match.  ``by`` groups compare NULL keys as
     equal.  With ``round_to``, values are compared after rounding to that many
     decimals, which makes ties on floating sums independent of summation order.  When
     ``extreme_name`` is given the group's extreme is added under that name.
+
+    ``aggregated=True`` says ``df`` already holds one row per item of a group (for
+    example revenue per product), so a group has few rows: the extreme is then taken
+    with a window over the group, which avoids computing ``df`` twice.  Raw fact rows,
+    where one group may hold a large share of the table, use the default aggregate and
+    join back.
     """
     by = list(by)
     m = F.col(measure)
     key = F.round(m, round_to) if round_to is not None else m
     agg = F.max(key) if largest else F.min(key)
+    if aggregated and by:
+        out = df.withColumn("__key", key).withColumn("__best", agg.over(Window.partitionBy(*by)))
+        out = out.where(F.col("__key") == F.col("__best"))
+        if extreme_name:
+            out = out.withColumn(extreme_name, F.col("__best"))
+        return out.drop("__key", "__best")
     best = df.groupBy(*by).agg(agg.alias("__best"))
     tagged = df.withColumn("__key", key)
     if by:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arith import int_div, pct
 from casebook.operators.hierarchy import flatten_levels, tree_paths
+from casebook.operators.joins import broadcast_if_small
 from casebook.operators.metrics import percentiles, share_of_total
 from casebook.operators.ranking import extreme_rows, top_k
 from casebook.plans._report import stack_report
@@ -68,6 +69,12 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     return per_prod.join(products, per_prod["prod_id"] == products["product_id"], "inner")
 
 
+def _matched(lines: DataFrame, products: DataFrame, *cols: str) -> DataFrame:
+    """Lines joined to the product table (broadcast when its size allows); unmatched drop."""
+    dim = broadcast_if_small(products.select("product_id", *cols))
+    return lines.join(dim, lines["prod_id"] == dim["product_id"], "inner")
+
+
 def _rollup(sales: DataFrame, keys: list[str]) -> DataFrame:
     return sales.groupBy(*keys).agg(
         F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"),
@@ -89,7 +96,7 @@ def level_totals(lines: DataFrame, products: DataFrame, level: str) -> DataFrame
 def level_leaders(lines: DataFrame, products: DataFrame, level: str) -> DataFrame:
     """Products whose revenue is the largest within their segment or category, ties kept."""
     s = _rollup(product_sales(lines, products), [level, "product_name"])
-    best = extreme_rows(s, "revenue", by=[level], extreme_name="max_revenue")
+    best = extreme_rows(s, "revenue", by=[level], extreme_name="max_revenue", aggregated=True)
     return best.select(level, "product_name", "max_revenue")
 
 
@@ -122,8 +129,7 @@ def category_share(lines: DataFrame, products: DataFrame) -> DataFrame:
 def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines per hundred baskets and percentage of baskets holding each product."""
     baskets = lines.agg(F.count_distinct("txn_id")).scalar()
-    matched = lines.join(products.select("product_id", "product_name"),
-                         lines["prod_id"] == F.col("product_id"), "inner")
+    matched = _matched(lines, products, "product_name")
     per = matched.groupBy("product_name").agg(F.count("prod_id").alias("__lines"),
                                               F.count_distinct("txn_id").alias("__baskets"))
     return per.select("product_name", int_div(F.col("__lines") * 100, baskets).alias("penetration"),
@@ -196,8 +202,7 @@ def month_report(lines: DataFrame, products: DataFrame, month: dt.date = dt.date
     """Per product for one month: units, revenue, discount, segment share, penetration."""
     sel = month_lines(lines, month)
     baskets = sel.agg(F.count_distinct("txn_id")).scalar()
-    matched = sel.join(products.select("product_id", "product_name", "segment_name", "category_name"),
-                       sel["prod_id"] == F.col("product_id"), "inner")
+    matched = _matched(sel, products, "product_name", "segment_name", "category_name")
     qty, price, disc = (F.col(c).cast("long") for c in ("qty", "price", "discount"))
     per = matched.groupBy("product_name", "segment_name", "category_name").agg(
         F.sum(qty).alias("quantity"), F.sum(qty * price).alias("revenue"),
