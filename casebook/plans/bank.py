@@ -126,6 +126,21 @@ def closing_balance(ledger: DataFrame) -> DataFrame:
                       "month_end_balance")
 
 
+def balance_range(ledger: DataFrame) -> DataFrame:
+    """Per customer: lowest, mean and highest end-of-day balance over the days with
+    transactions, for sizing what each customer needs to hold.
+
+    Transactions are summed per customer and day first (partial aggregation), so the
+    running balance windows over at most one row per day even for the busiest customer.
+    """
+    daily = ledger.groupBy("customer_id", "txn_date").agg(F.sum(signed_amount()).alias("net"))
+    daily = running_total(daily, ["customer_id"], ["txn_date"], F.coalesce(F.col("net"), F.lit(0)), "balance",
+                          frame="rows")
+    return daily.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("days"), F.min("balance").alias("min_balance"),
+        F.avg("balance").alias("avg_balance"), F.max("balance").alias("max_balance"))
+
+
 def monthly_customers_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and estimated distinct customers per calendar month (HyperLogLog++)."""
     return ledger.groupBy(month_start("txn_date").alias("month_start")).agg(
@@ -242,6 +257,10 @@ def closing_balance_job(spark, base):
     return closing_balance(read_table(spark, base, "ledger_entries"))
 
 
+def balance_range_job(spark, base):
+    return balance_range(read_table(spark, base, "ledger_entries"))
+
+
 def monthly_customers_approx_job(spark, base):
     return monthly_customers_approx(read_table(spark, base, "ledger_entries"))
 

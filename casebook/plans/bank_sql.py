@@ -101,3 +101,15 @@ FROM ledger_entries
 WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
   AND lower(trim(txn_type)) IN ('deposit', 'purchase', 'withdrawal')
   AND txn_amount IS NOT NULL AND txn_amount > 0"""
+
+BALANCE_RANGE_SQL = """
+WITH d AS (
+  SELECT customer_id, txn_date,
+         COALESCE(SUM(CASE WHEN lower(rtrim(txn_type)) = 'deposit' THEN txn_amount::BIGINT
+                           ELSE -txn_amount::BIGINT END), 0) AS net
+  FROM ledger_entries GROUP BY customer_id, txn_date),
+b AS (SELECT customer_id, SUM(net) OVER (PARTITION BY customer_id ORDER BY txn_date
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance FROM d)
+SELECT customer_id, COUNT(*)::BIGINT AS days, MIN(balance)::BIGINT AS min_balance, AVG(balance)::DOUBLE AS avg_balance,
+       MAX(balance)::BIGINT AS max_balance
+FROM b GROUP BY customer_id"""
