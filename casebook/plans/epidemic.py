@@ -33,6 +33,20 @@ def retype_cases(cases: DataFrame) -> DataFrame:
     return cases.withColumns({m: parse_decimal(m) for m in MEASURES})
 
 
+def series(cases: DataFrame) -> DataFrame:
+    """The base daily series per location with numeric measures, by location and date."""
+    return retype_cases(cases).select("location", "date", "total_cases", "new_cases", "total_deaths",
+                                      "population").orderBy("location", "date")
+
+
+def joined_reports(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Case and vaccination reports of the same location and day (every matching pair),
+    with the join keys once."""
+    v = vaccinations.select("location", "date", *[F.col(c).alias(f"vacc_{c}") for c in ("iso_code", "continent")],
+                            "new_vaccinations", "people_fully_vaccinated")
+    return retype_cases(cases).join(v, ["location", "date"], "inner")
+
+
 def death_rate(cases: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Deaths per hundred cases per day for locations matching ``pattern`` (case ignored)."""
     c = retype_cases(cases).where(F.col("location").ilike(pattern))
@@ -139,6 +153,14 @@ def case_retype_job(spark, base):
     return retype_cases(read_table(spark, base, "case_reports"))
 
 
+def series_job(spark, base):
+    return series(read_table(spark, base, "case_reports"))
+
+
+def joined_job(spark, base):
+    return joined_reports(*_both(spark, base))
+
+
 def death_rate_job(spark, base, pattern: str = DEFAULT_PATTERN):
     return death_rate(read_table(spark, base, "case_reports"), pattern)
 

@@ -75,3 +75,12 @@ peak AS (SELECT location, MAX(total_cases) AS peak_cases, MAX(total_deaths) AS p
 pv AS (SELECT location, MAX(vaccinated_pct) AS peak_vaccinated_pct FROM rate GROUP BY location)
 SELECT p.location, p.peak_cases, p.peak_deaths, f.last_date, f.fatality_pct, pv.peak_vaccinated_pct
 FROM peak p LEFT JOIN fat f ON p.location = f.location LEFT JOIN pv ON p.location = pv.location"""
+
+SERIES_SQL = CASES_CTE + """
+SELECT location, date, total_cases, new_cases, total_deaths, population FROM cases ORDER BY location, date"""
+
+JOINED_SQL = CASES_CTE + """
+SELECT c.location, c.date, c.iso_code, c.continent, c.population, c.total_cases, c.new_cases, c.total_deaths,
+       c.new_deaths, v.iso_code AS vacc_iso_code, v.continent AS vacc_continent, v.new_vaccinations,
+       v.people_fully_vaccinated
+FROM cases c JOIN vaccination_reports v ON c.location = v.location AND c.date = v.date"""

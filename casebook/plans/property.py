@@ -34,16 +34,52 @@ REPEAT_KEY = ("parcel_id", "property_address", "sale_price", "sale_date", "legal
 VACANCY_LABELS = {"y": "Yes", "n": "No"}
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """The cleaned sales table (lazy)."""
-    df = sales.withColumn("sale_date_converted", F.to_date("sale_date"))
-    df = fill_from_group(df, ["parcel_id"], "property_address", pick="min")
-    df = keep_first_by(df, REPEAT_KEY, "unique_id")
-    df = split_first(df, "property_address", ",", ("property_split_address", "property_split_city"))
-    df = split_from_right(df.withColumn("__owner", F.replace(F.col("owner_address"), F.lit(","), F.lit("."))),
-                          "__owner", ["."], ["owner_split_address", "owner_split_city", "owner_split_state"],
+# ---------------------------------------------------------------- cleaning steps
+
+def convert_sale_date(sales: DataFrame) -> DataFrame:
+    """Add ``sale_date_converted``: the calendar date of the sale timestamp."""
+    return sales.withColumn("sale_date_converted", F.to_date("sale_date"))
+
+
+def fill_address(sales: DataFrame) -> DataFrame:
+    """Fill a missing address with the smallest address among the parcel's other sales."""
+    return fill_from_group(sales, ["parcel_id"], "property_address", pick="min")
+
+
+def remove_repeats(sales: DataFrame) -> DataFrame:
+    """Keep the lowest ``unique_id`` among sales equal in parcel, address, price, date and
+    deed (NULLs equal)."""
+    return keep_first_by(sales, REPEAT_KEY, "unique_id")
+
+
+def split_property_address(sales: DataFrame) -> DataFrame:
+    """Add the street and town: text before and after the first comma, untrimmed."""
+    return split_first(sales, "property_address", ",", ("property_split_address", "property_split_city"))
+
+
+def split_owner_address(sales: DataFrame) -> DataFrame:
+    """Add the owner's street, town and state: commas become dots and the text is cut at
+    dots, read from the right; more than four parts give NULL in all three."""
+    df = sales.withColumn("__owner", F.replace(F.col("owner_address"), F.lit(","), F.lit(".")))
+    df = split_from_right(df, "__owner", ["."], ["owner_split_address", "owner_split_city", "owner_split_state"],
                           max_parts=4)
-    df = recode(df, "sold_as_vacant", VACANCY_LABELS)
+    return df.drop("__owner")
+
+
+def recode_vacancy(sales: DataFrame) -> DataFrame:
+    """``y`` becomes Yes and ``n`` No, ignoring case and trailing spaces; others stay."""
+    return recode(sales, "sold_as_vacant", VACANCY_LABELS)
+
+
+def clean_sales(sales: DataFrame) -> DataFrame:
+    """The cleaned sales table (lazy).  The fill runs before repeats are removed, since
+    two entries of one sale may differ only in a missing address."""
+    df = convert_sale_date(sales)
+    df = fill_address(df)
+    df = remove_repeats(df)
+    df = split_property_address(df)
+    df = split_owner_address(df)
+    df = recode_vacancy(df)
     return df.select(*CLEAN_SCHEMA.fieldNames())
 
 
@@ -90,6 +126,30 @@ def sales_clean_job(spark: SparkSession, base: str, path: str | None = None) ->
     return store_clean_sales(read_table(spark, base, "property_sales"), path or fresh_folder(spark, "sales_clean"))
 
 
+def sale_date_job(spark, base):
+    return convert_sale_date(read_table(spark, base, "property_sales")).select("sale_date", "sale_date_converted")
+
+
+def fill_address_job(spark, base):
+    return fill_address(read_table(spark, base, "property_sales"))
+
+
+def split_property_job(spark, base):
+    return split_property_address(read_table(spark, base, "property_sales"))
+
+
+def split_owner_job(spark, base):
+    return split_owner_address(read_table(spark, base, "property_sales"))
+
+
+def recode_vacant_job(spark, base):
+    return recode_vacancy(read_table(spark, base, "property_sales"))
+
+
+def deduplicate_job(spark, base):
+    return remove_repeats(read_table(spark, base, "property_sales"))
+
+
 def address_donors_job(spark, base):
     return address_donors(read_table(spark, base, "property_sales"))
 

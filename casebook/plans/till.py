@@ -58,6 +58,15 @@ def store_enriched(receipts: DataFrame, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts and sums
 
+def distinct_values(r: DataFrame, column: Column, name: str) -> DataFrame:
+    """The distinct values of one column (NULL included once)."""
+    return r.select(column.alias(name)).distinct()
+
+
+def sales_by_gender(r: DataFrame) -> DataFrame:
+    return r.groupBy("gender").agg(F.count("invoice_id").alias("qty"))
+
+
 def branch_cities(r: DataFrame) -> DataFrame:
     return r.groupBy("branch", "city").agg(F.count(F.lit(1)).alias("sales"))
 
@@ -234,6 +243,26 @@ def sales_report_job(spark, base):
     return sales_report(receipts_enrich_job(spark, base))
 
 
+def cities_job(spark, base):
+    return distinct_values(_r(spark, base), F.col("city"), "city")
+
+
+def product_lines_job(spark, base):
+    return distinct_values(_r(spark, base), line(), "product_line")
+
+
+def customer_types_job(spark, base):
+    return distinct_values(_r(spark, base), F.col("customer_type"), "customer_type")
+
+
+def payment_methods_job(spark, base):
+    return distinct_values(_r(spark, base), F.col("payment"), "payment")
+
+
+def sales_by_gender_job(spark, base):
+    return sales_by_gender(_r(spark, base))
+
+
 def branch_cities_job(spark, base):
     return branch_cities(_r(spark, base))
 

@@ -108,3 +108,13 @@ t AS (SELECT branch, month_start, line FROM l WHERE rev IS NOT NULL
       QUALIFY ROW_NUMBER() OVER (PARTITION BY branch, month_start ORDER BY round(rev, 4) DESC, line) = 1)
 SELECT g.*, t.line AS top_line FROM g LEFT JOIN t
   ON g.branch IS NOT DISTINCT FROM t.branch AND g.month_start = t.month_start"""
+
+CITIES_SQL = "SELECT DISTINCT city FROM till_receipts"
+
+PRODUCT_LINES_SQL = "SELECT DISTINCT rtrim(product_line) AS product_line FROM till_receipts"
+
+CUSTOMER_TYPES_SQL = "SELECT DISTINCT customer_type FROM till_receipts"
+
+PAYMENT_METHODS_SQL = "SELECT DISTINCT payment FROM till_receipts"
+
+SALES_BY_GENDER_SQL = "SELECT gender, COUNT(invoice_id)::BIGINT AS qty FROM till_receipts GROUP BY gender"
