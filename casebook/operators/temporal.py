@@ -51,14 +51,17 @@ def transitions(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 def state_as_of(df: DataFrame, by: Sequence[str], time: str, cutoff, order_desc: Sequence[str]) -> DataFrame:
     """Each entity's latest row at or before ``cutoff``.
 
-    ``order_desc`` lists the columns that pick the latest row, all descending (time
-    first, then tie-breakers).  The filter runs before the window, so only rows up to
-    the cutoff are sequenced.
+    ``order_desc`` lists the columns that pick the latest row, greatest first (time
+    first, then tie-breakers).  The filter runs first, and the pick is one ``max_by``
+    aggregation over the whole row, combined partially on every task, so an entity with
+    a huge history is never sequenced on one task.
     """
-    w = Window.partitionBy(*by).orderBy(*[F.col(c).desc() for c in order_desc])
-    return (df.where(F.col(time) <= F.lit(cutoff))
-              .withColumn("__rn", F.row_number().over(w))
-              .where(F.col("__rn") == 1).drop("__rn"))
+    row = F.struct(*[F.col(c) for c in df.columns])
+    order = F.struct(*[F.col(c) for c in order_desc])
+    kept = (df.where(F.col(time) <= F.lit(cutoff))
+              .groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(by)])
+              .agg(F.max_by(row, order).alias("__row")))
+    return kept.select("__row.*")
 
 
 def time_between(df: DataFrame, by: Sequence[str], time: str, start: Column, end: Column,

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from casebook.functions.arith import int_div, pct
 from casebook.operators.hierarchy import flatten_levels, tree_paths
 from casebook.operators.joins import broadcast_if_small
-from casebook.operators.metrics import percentiles, share_of_total
+from casebook.operators.metrics import average_per_entity, percentiles, share_of_total
+from casebook.operators.metrics import penetration as basket_penetration
 from casebook.operators.ranking import extreme_rows, top_k
 from casebook.plans._report import stack_report
 from casebook.sources.schemas import declare
@@ -128,12 +129,7 @@ def category_share(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines per hundred baskets and percentage of baskets holding each product."""
-    baskets = lines.agg(F.count_distinct("txn_id")).scalar()
-    matched = _matched(lines, products, "product_name")
-    per = matched.groupBy("product_name").agg(F.count("prod_id").alias("__lines"),
-                                              F.count_distinct("txn_id").alias("__baskets"))
-    return per.select("product_name", int_div(F.col("__lines") * 100, baskets).alias("penetration"),
-                      pct("__baskets", baskets).alias("basket_penetration"))
+    return basket_penetration(lines, "txn_id", "product_name", item_lines=_matched(lines, products, "product_name"))
 
 
 # ---------------------------------------------------------------- baskets
@@ -148,8 +144,7 @@ def transactions(lines: DataFrame) -> DataFrame:
 
 
 def basket_size(lines: DataFrame) -> DataFrame:
-    per = lines.groupBy("txn_id").agg(F.count_distinct("prod_id").alias("n"))
-    return per.agg(int_div(F.sum("n"), F.count(F.lit(1))).alias("avg_prod_num"))
+    return average_per_entity(lines, ["txn_id"], {"avg_prod_num": F.count_distinct("prod_id")})
 
 
 def basket_quartiles(lines: DataFrame) -> DataFrame:
@@ -167,8 +162,7 @@ def basket_quartiles_approx(lines: DataFrame, accuracy: int = 10000) -> DataFram
 
 def basket_discount(lines: DataFrame) -> DataFrame:
     qty, price, disc = (F.col(c).cast("long") for c in ("qty", "price", "discount"))
-    per = lines.groupBy("txn_id").agg(int_div(F.sum(qty * price * disc), F.lit(100)).alias("d"))
-    return per.agg(int_div(F.sum("d"), F.count("d")).alias("avg_discount_amount"))
+    return average_per_entity(lines, ["txn_id"], {"avg_discount_amount": int_div(F.sum(qty * price * disc), F.lit(100))})
 
 
 def member_split(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from casebook.functions.arith import int_div
 from casebook.functions.calendar import month_start
 from casebook.functions.text import label_key
-from casebook.operators.metrics import percentiles
+from casebook.operators.metrics import count_by_category, percentiles
 from casebook.operators.temporal import running_total
 from casebook.plans._report import stack_report
 from casebook.session import fresh_folder
@@ -102,10 +102,8 @@ def average_deposits(ledger: DataFrame) -> DataFrame:
 def active_customers(ledger: DataFrame) -> DataFrame:
     """Per month number: customers with more than one deposit and exactly one purchase
     or withdrawal, testing the misspelled type (``customer_count``) and the correct one."""
-    k = txn_kind()
-    per = ledger.groupBy("customer_id", F.month("txn_date").alias("month")).agg(
-        F.count_if(k == "deposit").alias("dep"), F.count_if(k == "purchase").alias("pur"),
-        F.count_if(k == "withdrawl").alias("wdl"), F.count_if(k == "withdrawal").alias("wd"))
+    per = count_by_category(ledger.withColumn("month", F.month("txn_date")), ["customer_id", "month"], txn_kind(),
+                            ["deposit", "purchase", "withdrawl", "withdrawal"], ["dep", "pur", "wdl", "wd"])
     as_written = (F.col("dep") > 1) & ((F.col("pur") == 1) | (F.col("wdl") == 1))
     corrected = (F.col("dep") > 1) & ((F.col("pur") == 1) | (F.col("wd") == 1))
     out = per.groupBy("month").agg(F.count_if(as_written).alias("customer_count"),

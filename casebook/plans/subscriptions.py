@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.arith import int_div, ratio_pct
 from casebook.operators.cleaning import band
-from casebook.operators.temporal import time_between
+from casebook.operators.temporal import state_as_of, time_between, transitions
 from casebook.plans._report import stack_report
 from casebook.session import fresh_folder
 from casebook.sources.schemas import PLAN_EVENTS, declare
@@ -41,8 +41,8 @@ QUARANTINE_SCHEMA = declare(*[(f.name, f.dataType) for f in PLAN_EVENTS.fields],
 
 def with_next(events: DataFrame) -> DataFrame:
     """Add ``next_plan`` and ``next_date``: the following row of the same customer."""
-    w = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
-    return events.withColumns({"next_plan": F.lead("plan_id").over(w), "next_date": F.lead("start_date").over(w)})
+    return transitions(events, ["customer_id"], ["start_date", "plan_id"], "plan_id", time="start_date",
+                       next_state="next_plan", next_time="next_date")
 
 
 def _in_year(c: Column, year: int) -> Column:
@@ -91,8 +91,8 @@ def plan_snapshot(events: DataFrame, cutoff: dt.date = dt.date(2020, 12, 31)) ->
     """Plans held at ``cutoff``: each customer's latest row on or before it (ties: the
     greatest plan id), counted per plan and as a share of all customers ever seen."""
     n = events.agg(F.count_distinct("customer_id")).scalar()
-    held = events.where(F.col("start_date") <= F.lit(cutoff)).groupBy("customer_id").agg(
-        F.max_by("plan_id", F.struct("start_date", "plan_id")).alias("plan_id"))
+    held = state_as_of(events.select("customer_id", "plan_id", "start_date"), ["customer_id"], "start_date", cutoff,
+                       ["start_date", "plan_id"])
     per = held.groupBy("plan_id").agg(F.count_distinct("customer_id").alias("customers"))
     return per.select("plan_id", "customers",
                       F.round(F.lit(100.0) * F.col("customers") / n.cast("double"), 1).alias("percentage"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casebook.functions.arith import ratio_pct
 from casebook.functions.calendar import day_part, month_name, month_start, weekday_name
 from casebook.functions.text import rstrip
+from casebook.operators.features import calendar_features
 from casebook.operators.ranking import extreme_rows
 from casebook.plans._report import stack_report
 from casebook.session import fresh_folder
@@ -43,10 +44,7 @@ def tax() -> Column:
 def enrich(receipts: DataFrame) -> DataFrame:
     """Add day part, weekday and month names, recomputed tax and margin; drop the stored
     tax and margin columns."""
-    return receipts.withColumns({
-        "time_of_day": day_part("time"),
-        "day_of_week": weekday_name("date"),
-        "month_name": month_name("date"),
+    return calendar_features(receipts, "date", "time").withColumns({
         "tax": tax(),
         "gross_margin_pct": ratio_pct("gross_income", "total"),
     }).select(*ENRICHED_SCHEMA.fieldNames())
