@@ -40,9 +40,31 @@ QUARANTINE_SCHEMA = declare(*[(f.name, f.dataType) for f in PLAN_EVENTS.fields],
 
 
 def with_next(events: DataFrame) -> DataFrame:
-    """Add ``next_plan`` and ``next_date``: the following row of the same customer."""
-    return transitions(events, ["customer_id"], ["start_date", "plan_id"], "plan_id", time="start_date",
-                       next_state="next_plan", next_time="next_date")
+    """Each row with ``next_plan`` and ``next_date`` from the following row of the same
+    customer (rows ordered by start date, then plan id), as weighted rows.
+
+    Repeated rows are identical, so they sit next to each other in that order: of ``m``
+    copies, ``m - 1`` are followed by another copy and the last by the next distinct
+    row.  The window therefore runs over distinct rows only (at most one per customer,
+    day and plan, whatever the number of repeats), and the result carries ``weight``,
+    the number of input rows each output row stands for.  Sum ``weight`` to count rows.
+    """
+    distinct = events.groupBy("customer_id", "start_date", "plan_id").agg(F.count(F.lit(1)).alias("__m"))
+    nxt = transitions(distinct, ["customer_id"], ["start_date", "plan_id"], "plan_id", time="start_date",
+                      next_state="__lead_plan", next_time="__lead_date")
+    both = F.explode(F.array(
+        F.struct(F.col("plan_id").alias("next_plan"), F.col("start_date").alias("next_date"),
+                 (F.col("__m") - 1).alias("weight")),
+        F.struct(F.col("__lead_plan").alias("next_plan"), F.col("__lead_date").alias("next_date"),
+                 F.lit(1).cast("long").alias("weight"))))
+    return (nxt.select("customer_id", "plan_id", "start_date", both.alias("__n"))
+               .select("customer_id", "plan_id", "start_date", "__n.next_plan", "__n.next_date", "__n.weight")
+               .where(F.col("weight") > 0))
+
+
+def _count_rows(cond: Column) -> Column:
+    """Number of input rows meeting ``cond`` among weighted rows from ``with_next``."""
+    return F.coalesce(F.sum(F.when(cond, F.col("weight"))), F.lit(0)).cast("long")
 
 
 def _in_year(c: Column, year: int) -> Column:
@@ -71,8 +93,8 @@ def churn_rate(events: DataFrame) -> DataFrame:
 
 def trial_churn(events: DataFrame) -> DataFrame:
     g = with_next(events).agg(
-        F.count_if((F.col("plan_id") == TRIAL) & (F.col("next_plan") == CHURN)).alias("direct_churn"),
-        F.count(F.lit(1)).alias("__rows"), F.count_distinct("customer_id").alias("__n"))
+        _count_rows((F.col("plan_id") == TRIAL) & (F.col("next_plan") == CHURN)).alias("direct_churn"),
+        F.sum("weight").alias("__rows"), F.count_distinct("customer_id").alias("__n"))
     return g.select("direct_churn", ratio_pct("direct_churn", "__rows").alias("direct_churn_percentage"),
                     ratio_pct("direct_churn", "__n").alias("pct_of_customers"))
 
@@ -81,7 +103,7 @@ def trial_conversion(events: DataFrame) -> DataFrame:
     rows = events.agg(F.count(F.lit(1))).scalar()
     n = events.agg(F.count_distinct("customer_id")).scalar()
     per = with_next(events).where(F.col("plan_id") == TRIAL).groupBy("next_plan").agg(
-        F.count(F.lit(1)).alias("converted_customers"))
+        F.sum("weight").alias("converted_customers"))
     return per.select("next_plan", "converted_customers",
                       ratio_pct("converted_customers", rows).alias("conversion_percentage"),
                       ratio_pct("converted_customers", n).alias("pct_of_customers"))
@@ -101,8 +123,8 @@ def plan_snapshot(events: DataFrame, cutoff: dt.date = dt.date(2020, 12, 31)) ->
 def annual_upgrades(events: DataFrame, year: int = 2020) -> DataFrame:
     nx = with_next(events)
     to_annual = F.col("next_plan") == PRO_ANNUAL
-    return nx.agg(F.count_if(to_annual & _in_year(F.col("start_date"), year)).alias("annual_plan_count"),
-                  F.count_if(to_annual & _in_year(F.col("next_date"), year)).alias("upgrades_in_year"))
+    return nx.agg(_count_rows(to_annual & _in_year(F.col("start_date"), year)).alias("annual_plan_count"),
+                  _count_rows(to_annual & _in_year(F.col("next_date"), year)).alias("upgrades_in_year"))
 
 
 def trial_to_annual_days(events: DataFrame) -> DataFrame:
@@ -125,8 +147,8 @@ def upgrade_histogram(events: DataFrame) -> DataFrame:
 def downgrades(events: DataFrame, year: int = 2020) -> DataFrame:
     down = (F.col("plan_id") == PRO_MONTHLY) & (F.col("next_plan") == BASIC_MONTHLY)
     within = with_next(events.where(_in_year(F.col("start_date"), year))).agg(
-        F.count_if(down).alias("down_graded_count"))
-    moved = with_next(events).agg(F.count_if(down & _in_year(F.col("next_date"), year)).alias("downgrades_in_year"))
+        _count_rows(down).alias("down_graded_count"))
+    moved = with_next(events).agg(_count_rows(down & _in_year(F.col("next_date"), year)).alias("downgrades_in_year"))
     return within.select("down_graded_count", moved.select("downgrades_in_year").scalar().alias("downgrades_in_year"))
 
 
