@@ -65,16 +65,22 @@ def state_as_of(df: DataFrame, by: Sequence[str], time: str, cutoff, order_desc:
 
 
 def time_between(df: DataFrame, by: Sequence[str], time: str, start: Column, end: Column,
-                 name: str = "days") -> DataFrame:
-    """Days from every ``start`` row to every ``end`` row of the same entity.
-
-    One row per (start, end) pair of an entity; negative gaps stay.  Repeated rows
-    multiply pairs.  Milestones are rare per entity (a trial, an annual start), so the
-    pairing stays small even for busy entities.
+                 name: str = "days", weight: str = "weight") -> DataFrame:
+    """Days from every ``start`` row to every ``end`` row of the same entity, as weighted
+    rows.
+
+    Start and end rows are first reduced to distinct dates per entity with their number
+    of rows; distinct dates are then paired, and ``weight`` (the product of the two
+    numbers) says how many row pairs each output row stands for.  Negative gaps stay.
+    The pairing is bounded by the calendar (distinct days), not by how many rows an
+    entity has, so repeated rows never multiply the work.  Sum ``weight`` to count
+    pairs.
     """
-    s = df.where(start).select(*by, F.col(time).alias("__start"))
-    e = df.where(end).select(*by, F.col(time).alias("__end"))
-    return s.join(e, list(by), "inner").select(*by, F.datediff("__end", "__start").alias(name))
+    by = list(by)
+    s = df.where(start).groupBy(*by, F.col(time).alias("__start")).agg(F.count(F.lit(1)).alias("__ns"))
+    e = df.where(end).groupBy(*by, F.col(time).alias("__end")).agg(F.count(F.lit(1)).alias("__ne"))
+    return s.join(e, by, "inner").select(*by, F.datediff("__end", "__start").alias(name),
+                                         (F.col("__ns") * F.col("__ne")).alias(weight))
 
 
 def nearest_to_anchor(events: DataFrame, anchors: DataFrame, by: Sequence[str], time: str, anchor: str,

@@ -128,20 +128,22 @@ def annual_upgrades(events: DataFrame, year: int = 2020) -> DataFrame:
 
 
 def trial_to_annual_days(events: DataFrame) -> DataFrame:
-    """Days from every trial row to every annual row of the same customer."""
+    """Days from every trial row to every annual row of the same customer (weighted rows:
+    ``weight`` row pairs share each gap)."""
     return time_between(events, ["customer_id"], "start_date", F.col("plan_id") == TRIAL,
                         F.col("plan_id") == PRO_ANNUAL, name="days")
 
 
 def days_to_annual(events: DataFrame) -> DataFrame:
-    d = trial_to_annual_days(events)
-    return d.agg(int_div(F.sum("days"), F.count("days")).alias("avg_days_to_upgrade"))
+    d = trial_to_annual_days(events).where(F.col("days").isNotNull())
+    return d.agg(int_div(F.sum(F.col("days").cast("long") * F.col("weight")), F.sum("weight"))
+                 .alias("avg_days_to_upgrade"))
 
 
 def upgrade_histogram(events: DataFrame) -> DataFrame:
     d = trial_to_annual_days(events)
     return d.groupBy(band(F.col("days"), UPGRADE_BANDS, UPGRADE_OTHER).alias("classification")).agg(
-        F.count(F.lit(1)).alias("dist")).orderBy(F.col("dist").desc())
+        F.sum("weight").alias("dist")).orderBy(F.col("dist").desc())
 
 
 def downgrades(events: DataFrame, year: int = 2020) -> DataFrame:
