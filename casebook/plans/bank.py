@@ -59,12 +59,13 @@ def nodes_by_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     per = nodes.groupBy("region_id").agg(F.count("node_id").alias("node_count"),
                                          F.count_distinct("node_id").alias("distinct_nodes"))
     return per.join(regions, "region_id", "inner").select("region_id", "region_name", "node_count",
-                                                          "distinct_nodes")
+                                                          "distinct_nodes").orderBy(F.col("node_count").desc())
 
 
 def customers_by_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     per = nodes.groupBy("region_id").agg(F.count_distinct("customer_id").alias("customer_count"))
-    return per.join(regions, "region_id", "inner").select("region_id", "region_name", "customer_count")
+    return per.join(regions, "region_id", "inner").select("region_id", "region_name", "customer_count").orderBy(
+        F.col("customer_count").desc())
 
 
 def reallocation_days(nodes: DataFrame) -> DataFrame:

@@ -67,15 +67,18 @@ def peak_infection(cases: DataFrame) -> DataFrame:
     share = F.when(F.col("population") != 0, F.col("total_cases") / F.col("population").cast("double"))
     return c.groupBy("location", "population").agg(
         F.max("total_cases").alias("highest_infection"),
-        (F.max(share) * 100.0).alias("population_percentage_infected"))
+        (F.max(share) * 100.0).alias("population_percentage_infected")).orderBy(
+        F.col("population_percentage_infected").desc_nulls_last())
 
 
 def deaths_by_location(cases: DataFrame) -> DataFrame:
-    return retype_cases(cases).groupBy("location").agg(F.max("total_deaths").alias("max_total_death"))
+    return retype_cases(cases).groupBy("location").agg(F.max("total_deaths").alias("max_total_death")).orderBy(
+        F.col("max_total_death").desc_nulls_last())
 
 
 def deaths_by_continent(cases: DataFrame) -> DataFrame:
-    return retype_cases(cases).groupBy("continent").agg(F.max("total_deaths").alias("max_total_death"))
+    return retype_cases(cases).groupBy("continent").agg(F.max("total_deaths").alias("max_total_death")).orderBy(
+        F.col("max_total_death").desc_nulls_last())
 
 
 def global_daily(cases: DataFrame) -> DataFrame:
