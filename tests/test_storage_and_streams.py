@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casebook.plans import apparel, bank, epidemic, property as property_sales, subscriptions, till
-from casebook.sources.schemas import LEDGER_ENTRIES
+from casebook.sources.schemas import LEDGER_ENTRIES, PLAN_EVENTS
 from casebook.sources.store import publish, read_stored, versions, write_table
-from casebook.streaming.jobs import MONTH_BALANCE_SCHEMA, merge_balances, run_month_balances
-from casebook.streaming.jobs_sql import MONTH_BALANCES_SQL
+from casebook.streaming.jobs import MONTH_BALANCE_SCHEMA, merge_balances, run_current_plans, run_month_balances
+from casebook.streaming.jobs_sql import CURRENT_PLANS_SQL, MONTH_BALANCES_SQL
 from casebook.streaming.merge import batch_writer
 from tests.conftest import data_dir
 from tests.oracle import assert_same, normalize
@@ -69,6 +69,33 @@ def test_month_balances_survive_stop_and_replay(spark):
     assert normalize(tuple(r) for r in read_stored(spark, table).collect()) == before
 
 
+def test_current_plans_survive_stop_with_repeats_across_chunks(spark):
+    """Plan changes arrive in three chunks (exact repeats may land in different chunks);
+    after a stop and restart the table must equal the batch answer."""
+    base = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="casebook-stream-")
+    source, staging = f"{work}/source", f"{work}/staging"
+    os.makedirs(source)
+    events = spark.read.schema(PLAN_EVENTS).parquet(f"{base}/plan_events.parquet")
+    # Three arrival chunks in a fixed pseudo-random order (a small test table).
+    events.withColumn("chunk", F.ntile(3).over(Window.orderBy(F.xxhash64(*events.columns), "start_date"))) \
+        .write.partitionBy("chunk").parquet(staging)
+
+    def deliver(chunk):
+        folder = f"{staging}/chunk={chunk}"
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet"):
+                shutil.copy(f"{folder}/{name}", f"{source}/c{chunk}-{name}")
+
+    table, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    deliver(1)
+    run_current_plans(spark, source, table, checkpoint, max_files=1)
+    deliver(2)
+    deliver(3)
+    final = run_current_plans(spark, source, table, checkpoint, max_files=1)
+    assert_same(final, base, CURRENT_PLANS_SQL)
+
+
 JOBS = [
     apparel.product_totals_job, apparel.segment_leaders_job, apparel.month_report_job, apparel.penetration_job,
     bank.closing_balance_job, bank.customer_profile_job, bank.reallocation_percentiles_job,
