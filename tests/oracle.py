@@ -11,16 +11,32 @@ import os
 import duckdb
 
 
-def duck(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "DECIMAL(18,2)": "decimal(18,2)",
+}
+
+
+def _connect(base: str):
     con = duckdb.connect()
     for path in glob.glob(os.path.join(base, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duck(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(base).execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
 
 
+def duck_types(base: str, sql: str) -> list[tuple[str, str]]:
+    described = _connect(base).execute(f"DESCRIBE {sql}").fetchall()
+    return [(r[0], SPARK_TYPE.get(str(r[1]), str(r[1]))) for r in described]
+
+
 def _norm(v):
     if v is None:
         return None
@@ -55,6 +71,7 @@ def normalize(data) -> list[tuple]:
 def assert_same(df, base: str, sql: str, ordered_by: str | None = None) -> None:
     names, want = duck(base, sql)
     assert list(df.columns) == names, (df.columns, names)
+    assert list(df.dtypes) == duck_types(base, sql), (df.dtypes, duck_types(base, sql))
     got = normalize(tuple(r) for r in df.collect())
     want = normalize(want)
     assert len(got) == len(want), (len(got), len(want))
