@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from casebook.session import ensure_checkpoint_dir
 
 
-def flatten_levels(nodes: DataFrame, leaf_filter, levels: Sequence[str], id_col: str = "id",
+def flatten_hierarchy(nodes: DataFrame, leaf_filter, levels: Sequence[str], id_col: str = "id",
                    parent_col: str = "parent_id", text_col: str = "level_text") -> DataFrame:
     """One row per selected leaf with its ancestors as columns, for a fixed depth.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.arith import int_div, pct
-from casebook.operators.hierarchy import flatten_levels, tree_paths
+from casebook.operators.hierarchy import flatten_hierarchy, tree_paths
 from casebook.operators.joins import broadcast_if_small
 from casebook.operators.metrics import average_per_entity, percentiles, share_of_total
 from casebook.operators.metrics import penetration as basket_penetration
@@ -40,7 +40,7 @@ def product_details(tree: DataFrame, prices: DataFrame) -> DataFrame:
 
     ``product_name`` is ``'<style> <segment> - <category>'``.
     """
-    chains = flatten_levels(tree, F.lit(True), ("style", "segment", "category"))
+    chains = flatten_hierarchy(tree, F.lit(True), ("style", "segment", "category"))
     return (prices.join(chains, prices["id"] == chains["style_id"], "inner")
                   .select("product_id", "price",
                           F.concat("style_name", F.lit(" "), "segment_name", F.lit(" - "), "category_name")

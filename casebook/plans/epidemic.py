@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.arith import ratio_pct
-from casebook.functions.text import parse_decimal
+from casebook.operators.cleaning import retype
 from casebook.operators.temporal import running_total
 from casebook.session import fresh_folder
 from casebook.sources.schemas import declare
@@ -30,7 +30,7 @@ VACCINATION_SCHEMA = declare(
 
 def retype_cases(cases: DataFrame) -> DataFrame:
     """The panel with its four text measures as doubles (unreadable text is NULL)."""
-    return cases.withColumns({m: parse_decimal(m) for m in MEASURES})
+    return retype(cases, {m: "double" for m in MEASURES}, on_error="null")
 
 
 def series(cases: DataFrame) -> DataFrame:

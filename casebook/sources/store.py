@@ -93,14 +93,24 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(f"{path}/{name}")
 
 
-def publish(df: DataFrame, path: str, schema: StructType, view: str | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str, schema: StructType, view: str | None = None,
+            mode: str = "overwrite") -> DataFrame:
     """Store ``df`` under a declared schema, read it back, and optionally expose a view.
 
-    The returned DataFrame reads the stored rows, so later steps start from storage
-    rather than recomputing the lineage that produced them.
+    ``mode="overwrite"`` makes the new version hold exactly ``df``; ``mode="append"``
+    makes it hold the previous version's rows followed by ``df``'s.  Either way earlier
+    versions stay untouched.  The returned DataFrame reads the stored rows, so later
+    steps start from storage rather than recomputing the lineage that produced them.
     """
     spark = df.sparkSession
-    version = write_table(conform(df, schema), path)
+    rows = conform(df, schema)
+    if mode == "append":
+        last = latest_version(spark, path)
+        if last is not None:
+            rows = read_stored(spark, path, schema, last).unionByName(rows)
+    elif mode != "overwrite":
+        raise ValueError(f"unknown mode {mode!r}")
+    version = write_table(rows, path)
     stored = read_stored(spark, path, schema, version)
     if view:
         stored.createOrReplaceTempView(view)

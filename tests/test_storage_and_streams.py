@@ -128,3 +128,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_publish_append_adds_a_version_with_all_rows(spark):
+    path = tempfile.mkdtemp(prefix="casebook-store-") + "/t"
+    df = spark.range(3).withColumnRenamed("id", "x")
+    publish(df, path, df.schema)
+    out = publish(df.where("x = 0"), path, df.schema, mode="append")
+    assert sorted(r.x for r in out.collect()) == [0, 0, 1, 2]
+    assert versions(spark, path) == [0, 1]
+    assert read_stored(spark, path, version=0).count() == 3
