@@ -21,7 +21,7 @@ from casebook.operators.metrics import average_per_entity, percentiles, share_of
 from casebook.operators.metrics import penetration as basket_penetration
 from casebook.operators.ranking import extreme_rows, top_k
 from casebook.plans._report import stack_report
-from casebook.sources.schemas import declare
+from casebook.sources.schemas import BASKET_LINES, declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
 from casebook.session import fresh_folder
@@ -207,9 +207,18 @@ def month_report(lines: DataFrame, products: DataFrame, month: dt.date = dt.date
                       "revenue_pct", pct("__baskets", baskets).alias("penetration"))
 
 
-def month_report_set(lines: DataFrame, products: DataFrame, month: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
-    """The whole monthly question set over one month's lines, as one long table."""
+def month_report_set(lines: DataFrame, products: DataFrame, month: dt.date = dt.date(2023, 12, 1),
+                     workspace: str | None = None) -> DataFrame:
+    """The whole monthly question set over one month's lines, as one long table.
+
+    With ``workspace`` (a folder every executor can reach), the month's lines and the
+    product table are stored there first, so the sixteen questions read one pruned copy
+    instead of each filtering the full line table and rebuilding the products.
+    """
     sel = month_lines(lines, month)
+    if workspace:
+        sel = publish(sel, f"{workspace}/month_lines", BASKET_LINES)
+        products = publish(products, f"{workspace}/products", PRODUCT_DETAILS_SCHEMA)
     return stack_report({
         "product_totals": (product_totals(sel, products), ["product_name"]),
         "transactions": (transactions(sel), []),
@@ -317,7 +326,7 @@ def month_report_job(spark, base, month: dt.date = dt.date(2023, 12, 1)):
 
 
 def month_report_set_job(spark, base, month: dt.date = dt.date(2023, 12, 1)):
-    return month_report_set(*_inputs(spark, base), month)
+    return month_report_set(*_inputs(spark, base), month, workspace=fresh_folder(spark, "apparel_month_report"))
 
 
 def tree_paths_job(spark, base):
