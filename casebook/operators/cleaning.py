@@ -5,6 +5,7 @@ they fuse into a single projection pipeline wherever no shuffle is needed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,7 +55,7 @@ def split_first(df: DataFrame, col: str, sep: str, names: tuple[str, str], trim:
     c = F.col(col)
     pos = F.instr(c, sep)
     head = F.when(pos > 0, F.substring_index(c, sep, 1)).otherwise(c)
-    tail = F.when(pos > 0, F.expr(f"substring({_q(col)}, instr({_q(col)}, {_lit(sep)}) + {len(sep)})"))
+    tail = F.when(pos > 0, c.substr(pos + F.lit(len(sep)), F.length(c)))
     if trim:
         head, tail = F.trim(head), F.trim(tail)
     return df.withColumns({names[0]: head, names[1]: tail})
@@ -72,7 +73,7 @@ def split_from_right(df: DataFrame, col: str, seps: Sequence[str], names: Sequen
     unified = c
     for s in seps[1:]:
         unified = F.replace(unified, F.lit(s), F.lit(seps[0]))
-    parts = F.split(unified, _regex_quote(seps[0]), -1)
+    parts = F.split(unified, re.escape(seps[0]), -1)
     cols = {}
     n = len(names)
     for i, name in enumerate(names):
@@ -99,7 +100,9 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     """Keep the first row per key by ``order``; NULL keys group together.
 
     ``order`` should end in a unique column.  Unlike ``dropDuplicates`` the kept row is
-    defined.
+    defined.  This sequences each key's rows in a window; when the order is a single
+    column and a key may hold a large share of the rows, ``keep_first_by`` does the same
+    in one partial aggregation.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
@@ -128,16 +131,3 @@ def band(value: Column, bands: Sequence[tuple[str, object, object]], default: st
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default)) if default is not None else expr
-
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _lit(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _regex_quote(text: str) -> str:
-    import re
-    return re.escape(text)
