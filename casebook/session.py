@@ -92,3 +92,33 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+# Settings the jobs are designed around on a large cluster: adaptive execution re-plans
+# at every shuffle (coalescing small partitions, splitting skewed join partitions and
+# turning joins into broadcasts when a side proves small at run time); shuffles start
+# wide and are coalesced toward the advisory size; large streaming state lives in
+# RocksDB instead of executor heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> dict[str, str]:
+    """Set ``SCALE_SETTINGS`` (updated by ``overrides``) where the session has no value
+    of its own; returns what was set.  Call it before starting streaming jobs, whose
+    state layout is fixed at their first start."""
+    wanted = {**SCALE_SETTINGS, **(overrides or {})}
+    applied = {}
+    for key, value in wanted.items():
+        if _conf_get(spark, key) is None or (overrides and key in overrides):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

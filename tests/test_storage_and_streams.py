@@ -138,3 +138,18 @@ def test_publish_append_adds_a_version_with_all_rows(spark):
     assert sorted(r.x for r in out.collect()) == [0, 0, 1, 2]
     assert versions(spark, path) == [0, 1]
     assert read_stored(spark, path, version=0).count() == 3
+
+
+def test_scale_settings_keep_explicit_values(spark):
+    from casebook.session import apply_scale_settings
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "64m")
+    try:
+        applied = apply_scale_settings(spark)
+        assert key not in applied and spark.conf.get(key) == "64m"
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
