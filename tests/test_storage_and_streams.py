@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from casebook.plans import apparel, bank, epidemic, property as property_sales, subscriptions, till
 from casebook.sources.schemas import LEDGER_ENTRIES, PLAN_EVENTS
 from casebook.sources.store import publish, read_stored, versions, write_table
-from casebook.streaming.jobs import MONTH_BALANCE_SCHEMA, merge_balances, run_current_plans, run_month_balances
+from casebook.streaming.jobs import month_balance_writer, read_month_balances, run_current_plans, run_month_balances
 from casebook.streaming.jobs_sql import CURRENT_PLANS_SQL, MONTH_BALANCES_SQL
-from casebook.streaming.merge import batch_writer
 from tests.conftest import data_dir
 from tests.oracle import assert_same, normalize
 
@@ -62,11 +61,13 @@ def test_month_balances_survive_stop_and_replay(spark):
     final = run_month_balances(spark, source, table, checkpoint, max_files=1)
     assert_same(final, base, MONTH_BALANCES_SQL)
 
-    before = normalize(tuple(r) for r in read_stored(spark, table).collect())
-    last = versions(spark, table)[-1]
+    # Some months were closed into append-only chunks along the way.
+    assert versions(spark, f"{table}/closed")
+    before = normalize(tuple(r) for r in read_month_balances(spark, table).collect())
+    last = versions(spark, f"{table}/open")[-1]
     replay = spark.createDataFrame([(1, None, 999)], "customer_id long, month_start date, net_amount long")
-    batch_writer(table, MONTH_BALANCE_SCHEMA, merge_balances)(replay, last)
-    assert normalize(tuple(r) for r in read_stored(spark, table).collect()) == before
+    month_balance_writer(table)(replay, last)
+    assert normalize(tuple(r) for r in read_month_balances(spark, table).collect()) == before
 
 
 def test_current_plans_survive_stop_with_repeats_across_chunks(spark):
