@@ -10,10 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casebook.plans import apparel, bank, epidemic, property as property_sales, subscriptions, till
-from casebook.sources.schemas import LEDGER_ENTRIES, PLAN_EVENTS
+from casebook.sources.schemas import LEDGER_ENTRIES, PLAN_EVENTS, TILL_RECEIPTS
 from casebook.sources.store import publish, read_stored, versions, write_table
-from casebook.streaming.jobs import month_balance_writer, read_month_balances, run_current_plans, run_month_balances
-from casebook.streaming.jobs_sql import CURRENT_PLANS_SQL, MONTH_BALANCES_SQL
+from casebook.streaming.jobs import (
+    month_balance_writer, read_month_balances, run_current_plans, run_daily_revenue, run_month_balances,
+)
+from casebook.streaming.jobs_sql import CURRENT_PLANS_SQL, DAILY_REVENUE_SQL, MONTH_BALANCES_SQL
 from tests.conftest import data_dir
 from tests.oracle import assert_same, normalize
 
@@ -97,6 +99,32 @@ def test_current_plans_survive_stop_with_repeats_across_chunks(spark):
     assert_same(final, base, CURRENT_PLANS_SQL)
 
 
+def test_daily_revenue_survives_stop(spark):
+    """Till sales arrive in three chunks in date order; stop after the first, restart,
+    and the table must equal the batch answer."""
+    base = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="casebook-stream-")
+    source, staging = f"{work}/source", f"{work}/staging"
+    os.makedirs(source)
+    receipts = spark.read.schema(TILL_RECEIPTS).parquet(f"{base}/till_receipts.parquet")
+    receipts.withColumn("chunk", F.ntile(3).over(Window.orderBy("date", "time", "invoice_id"))) \
+        .write.partitionBy("chunk").parquet(staging)
+
+    def deliver(chunk):
+        folder = f"{staging}/chunk={chunk}"
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet"):
+                shutil.copy(f"{folder}/{name}", f"{source}/c{chunk}-{name}")
+
+    table, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    deliver(1)
+    run_daily_revenue(spark, source, table, checkpoint, max_files=1)
+    deliver(2)
+    deliver(3)
+    final = run_daily_revenue(spark, source, table, checkpoint, max_files=1)
+    assert_same(final, base, DAILY_REVENUE_SQL)
+
+
 JOBS = [
     apparel.product_totals_job, apparel.segment_leaders_job, apparel.month_report_job, apparel.penetration_job,
     bank.closing_balance_job, bank.customer_profile_job, bank.reallocation_percentiles_job,
