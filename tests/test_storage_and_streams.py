@@ -1,6 +1,7 @@
 """Stored tables replace instead of appending; incremental jobs survive a stop and a
 replayed batch; plans stay inside the JVM and push filters into the scan."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -52,7 +53,10 @@ def test_month_balances_survive_stop_and_replay(spark):
         folder = f"{staging}/chunk={chunk}"
         for name in sorted(os.listdir(folder)):
             if name.endswith(".parquet"):
-                shutil.copy(f"{folder}/{name}", f"{source}/c{chunk}-{name}")
+                target = f"{source}/c{chunk}-{name}"
+                shutil.copy(f"{folder}/{name}", target)
+                # Files arrive in chunk order: give each a later modification time.
+                os.utime(target, (1_700_000_000 + chunk * 100, 1_700_000_000 + chunk * 100))
 
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     deliver(1)
@@ -72,6 +76,24 @@ def test_month_balances_survive_stop_and_replay(spark):
     assert normalize(tuple(r) for r in read_month_balances(spark, table).collect()) == before
 
 
+def test_month_balances_rows_for_a_closed_month(spark):
+    """A batch bringing a row for a month already closed (delivered out of order) must
+    update that month and the later balances, without counting any month twice."""
+    work = tempfile.mkdtemp(prefix="casebook-stream-")
+    table = f"{work}/table"
+    write = month_balance_writer(table)
+    schema = "customer_id long, month_start date, net_amount long"
+    months = [dt.date(2021, m, 1) for m in range(1, 13)]
+    write(spark.createDataFrame([(1, m, 10) for m in months], schema), 0)
+    assert versions(spark, f"{table}/closed") == [0]
+    write(spark.createDataFrame([(1, dt.date(2021, 1, 1), 15)], schema), 1)
+    got = sorted((r.month_start.month, r.net_amount, r.balance) for r in read_month_balances(spark, table).collect())
+    assert got == [(1, 15, 15)] + [(m, 10, 15 + 10 * (m - 1)) for m in range(2, 13)]
+    write(spark.createDataFrame([(2, dt.date(2021, 12, 1), 5)], schema), 2)
+    got2 = read_month_balances(spark, table)
+    assert got2.count() == 13 and got2.where("customer_id = 1 AND month_start = '2021-12-01'").first().balance == 125
+
+
 def test_current_plans_survive_stop_with_repeats_across_chunks(spark):
     """Plan changes arrive in three chunks (exact repeats may land in different chunks);
     after a stop and restart the table must equal the batch answer."""
@@ -88,7 +110,10 @@ def test_current_plans_survive_stop_with_repeats_across_chunks(spark):
         folder = f"{staging}/chunk={chunk}"
         for name in sorted(os.listdir(folder)):
             if name.endswith(".parquet"):
-                shutil.copy(f"{folder}/{name}", f"{source}/c{chunk}-{name}")
+                target = f"{source}/c{chunk}-{name}"
+                shutil.copy(f"{folder}/{name}", target)
+                # Files arrive in chunk order: give each a later modification time.
+                os.utime(target, (1_700_000_000 + chunk * 100, 1_700_000_000 + chunk * 100))
 
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     deliver(1)
@@ -114,7 +139,10 @@ def test_daily_revenue_survives_stop(spark):
         folder = f"{staging}/chunk={chunk}"
         for name in sorted(os.listdir(folder)):
             if name.endswith(".parquet"):
-                shutil.copy(f"{folder}/{name}", f"{source}/c{chunk}-{name}")
+                target = f"{source}/c{chunk}-{name}"
+                shutil.copy(f"{folder}/{name}", target)
+                # Files arrive in chunk order: give each a later modification time.
+                os.utime(target, (1_700_000_000 + chunk * 100, 1_700_000_000 + chunk * 100))
 
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     deliver(1)
