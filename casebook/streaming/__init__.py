@@ -1,5 +1,5 @@
 """Incremental jobs over arriving rows (Structured Streaming with exactly-once table merges)."""
 
-from casebook.streaming.jobs import run_current_plans, run_daily_revenue, run_month_balances
+from casebook.streaming.jobs import read_month_balances, run_current_plans, run_daily_revenue, run_month_balances
 
-__all__ = ["run_current_plans", "run_daily_revenue", "run_month_balances"]
+__all__ = ["read_month_balances", "run_current_plans", "run_daily_revenue", "run_month_balances"]
