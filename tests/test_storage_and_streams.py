@@ -202,10 +202,13 @@ def test_scale_settings_keep_explicit_values(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     old = spark.conf.get(key, None)
     spark.conf.set(key, "64m")
+    applied = {}
     try:
         applied = apply_scale_settings(spark)
         assert key not in applied and spark.conf.get(key) == "64m"
     finally:
+        for name in applied:
+            spark.conf.unset(name)
         if old is None:
             spark.conf.unset(key)
         else:
