@@ -10,21 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arith import int_div, pct
 
 
 def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share_pct",
-                   integer: bool = True, total_name: str | None = None) -> DataFrame:
+                   integer: bool = True, total_name: str | None = None, aggregated: bool = False) -> DataFrame:
     """Add each row's percentage of the sum of ``value`` over its ``by`` group (or all rows).
 
     With ``integer`` the share is ``100 * value`` divided by the total, truncated toward
-    zero; otherwise a double.  ``df`` is expected to be an aggregate (one row per item).
+    zero; otherwise a double.  ``aggregated=True`` says ``df`` holds one row per item of
+    a group (for example revenue per product), so each group has few rows: the group
+    total is then a window sum, which avoids computing ``df`` a second time for a join.
     """
     by = list(by)
-    if by:
+    if by and aggregated:
+        out = df.withColumn("__total", F.sum(value).over(Window.partitionBy(*by)))
+    elif by:
         totals = df.groupBy(*by).agg(F.sum(value).alias("__total"))
         totals = totals.select(*[F.col(k).alias(f"__g_{k}") for k in by], "__total")
         cond = None

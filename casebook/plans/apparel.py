@@ -110,7 +110,7 @@ def top_products(lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame
 def product_share(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's whole-percent share of its segment's revenue."""
     s = product_sales(lines, products).select("prod_id", "segment_name", F.col("revenue").alias("prod_revenue"))
-    out = share_of_total(s, "prod_revenue", by=["segment_name"], name="revenue_pct")
+    out = share_of_total(s, "prod_revenue", by=["segment_name"], name="revenue_pct", aggregated=True)
     return out.select("prod_id", "segment_name", "prod_revenue", "revenue_pct")
 
 
@@ -118,7 +118,7 @@ def segment_share(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each segment's whole-percent share of its category's revenue."""
     s = _rollup(product_sales(lines, products), ["category_name", "segment_name"])
     s = s.select("segment_name", "category_name", F.col("revenue").alias("seg_revenue"))
-    out = share_of_total(s, "seg_revenue", by=["category_name"], name="revenue_pct")
+    out = share_of_total(s, "seg_revenue", by=["category_name"], name="revenue_pct", aggregated=True)
     return out.select("segment_name", "category_name", "seg_revenue", "revenue_pct")
 
 
@@ -202,7 +202,7 @@ def month_report(lines: DataFrame, products: DataFrame, month: dt.date = dt.date
         F.sum(qty).alias("quantity"), F.sum(qty * price).alias("revenue"),
         int_div(F.sum(qty * price * disc), F.lit(100)).alias("discount"),
         F.count_distinct("txn_id").alias("__baskets"))
-    per = share_of_total(per, "revenue", by=["segment_name"], name="revenue_pct")
+    per = share_of_total(per, "revenue", by=["segment_name"], name="revenue_pct", aggregated=True)
     return per.select("product_name", "segment_name", "category_name", "quantity", "revenue", "discount",
                       "revenue_pct", pct("__baskets", baskets).alias("penetration"))
 

@@ -71,3 +71,13 @@ def test_extreme_rows_matches_brute_force(spark, data):
     assert got == want
     got_window = sorted(r.id for r in extreme_rows(df, "v", by=["k"], aggregated=True).collect())
     assert got_window == want
+
+
+@SETTINGS
+@given(rows)
+def test_share_of_total_modes_agree(spark, data):
+    from casebook.operators import share_of_total
+    per = frame(spark, data).groupBy("k").agg(F.sum("v").alias("v")).withColumn("g", F.lit("all"))
+    joined = sorted(tuple(r) for r in share_of_total(per, "v", by=["g"], name="p").collect())
+    window = sorted(tuple(r) for r in share_of_total(per, "v", by=["g"], name="p", aggregated=True).collect())
+    assert joined == window
