@@ -78,6 +78,7 @@ def test_extreme_rows_matches_brute_force(spark, data):
 def test_share_of_total_modes_agree(spark, data):
     from casebook.operators import share_of_total
     per = frame(spark, data).groupBy("k").agg(F.sum("v").alias("v")).withColumn("g", F.lit("all"))
-    joined = sorted(tuple(r) for r in share_of_total(per, "v", by=["g"], name="p").collect())
-    window = sorted(tuple(r) for r in share_of_total(per, "v", by=["g"], name="p", aggregated=True).collect())
+    joined = sorted((tuple(r) for r in share_of_total(per, "v", by=["g"], name="p").collect()), key=repr)
+    window = sorted((tuple(r) for r in share_of_total(per, "v", by=["g"], name="p", aggregated=True).collect()),
+                    key=repr)
     assert joined == window
