@@ -36,3 +36,24 @@ def connected_groups(links: DataFrame) -> DataFrame:
         current = stored(inner.union(least.select("node", "m")).distinct(), "links")
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         current.select("b", "b").distinct())
+
+
+def square_tiles(rows: DataFrame, key: str, value: str, most: int) -> DataFrame:
+    """Spread the comparisons within large groups of ``rows`` over several tasks.
+
+    Rows with the same ``key`` are to be compared, each ``home`` row with all.  A group of over
+    ``most`` rows is dealt onto a square of tiles, its homes by row and all its members by
+    column, so that each pair meets in exactly one tile.  Adds ``tile``, and ``is_home`` and
+    ``is_visitor``, which say what the row is there.
+    """
+    sides = stored(rows.groupBy(key).count().where(F.col("count") > most)
+                   .select(key, F.ceil(F.col("count") / most).alias("side")), "tile-sides")
+    tiles = """
+        CASE WHEN side IS NULL THEN array(named_struct('tile', 0L, 'is_home', home, 'is_visitor', true))
+        ELSE concat(
+            transform(sequence(0L, side - 1L), i -> named_struct('tile', i * side + slot, 'is_home', false, 'is_visitor', true)),
+            CASE WHEN home THEN transform(sequence(0L, side - 1L), i -> named_struct('tile', slot * side + i, 'is_home', true, 'is_visitor', false))
+                 ELSE array() END)
+        END"""
+    dealt = rows.join(sides, key, "left").withColumn("slot", F.expr(f"pmod(xxhash64({value}), side)"))
+    return dealt.select(*rows.columns, F.expr(f"inline({tiles})"))

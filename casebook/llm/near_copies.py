@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.groups import connected_groups
+from casebook.llm.groups import connected_groups, square_tiles
 from casebook.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -170,26 +170,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
                     yield pd.DataFrame({"shard": node * len(HALVES) + number, "fingerprint": part[index], "home": home})
 
     visits = stored(distinct.select("fingerprint").mapInPandas(route, "shard long, fingerprint long, home boolean"), "shards")
-    # A shard of n tiles a side has its homes dealt over the rows and its visitors over the
-    # columns of a square, so each pair meets in one tile.
-    large = (visits.groupBy("shard").count().where(F.col("count") > TILE_ROWS)
-             .select("shard", F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("side")))
-    tiles = """
-        CASE WHEN side IS NULL THEN array(named_struct('tile', 0L, 'is_home', home, 'is_visitor', true))
-        ELSE concat(
-            transform(sequence(0L, side - 1L), i -> named_struct('tile', i * side + part, 'is_home', false, 'is_visitor', true)),
-            CASE WHEN home THEN transform(sequence(0L, side - 1L), i -> named_struct('tile', part * side + i, 'is_home', true, 'is_visitor', false))
-                 ELSE array() END)
-        END"""
-    dealt = (visits.join(large, "shard", "left").withColumn("part", F.expr("pmod(xxhash64(fingerprint), side)"))
-             .select("shard", "fingerprint", F.expr(f"inline({tiles})")))
-
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         values = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)
         left, right = _links_within(values[shard["is_home"].to_numpy(bool)], values[shard["is_visitor"].to_numpy(bool)], max_bits)
         return pd.DataFrame({"a": np.array(left, np.uint64).view(np.int64), "b": np.array(right, np.uint64).view(np.int64)})
 
-    return dealt.groupBy("shard", "tile").applyInPandas(link, "a long, b long")
+    return square_tiles(visits, "shard", "fingerprint", TILE_ROWS).groupBy("shard", "tile").applyInPandas(link, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
