@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from casebook.llm.storage import stored
 MAX_BITS = 3
 SIMILARITY = 0.8
 BLOCKS = ((1 << 13) - 1, ((1 << 13) - 1) << 13, ((1 << 13) - 1) << 26, ((1 << 13) - 1) << 39, ((1 << 12) - 1) << 52)
+PAIRS = [a | b for a, b in combinations(BLOCKS, 2)]
 # Rows that one task compares at a time, and words whose hashes it remembers.
 TASK_ROWS = 200_000
 TILE_ROWS = 5_000
@@ -39,8 +41,12 @@ def plain_lines(text: str | None) -> list[bytes]:
 
 
 def _simhashes(lines: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """SimHash of each line, none of them blank: every bit is the majority vote of its words."""
-    words = [line.split() for line in lines]
+    """SimHash of each line, none of them blank: every bit is the majority vote of its words.
+
+    Words of up to three letters vote only where there are no others.  They are much the same
+    in all long lines, and would make those look alike.
+    """
+    words = [[w for w in own if len(w) > 3] or own for own in (line.split() for line in lines)]
     flat = [w for line in words for w in line]
     if new := set(flat).difference(known):
         if len(known) > REMEMBERED_WORDS:
@@ -75,8 +81,12 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 def edit_distance(a: bytes, b: bytes) -> int:
     """Levenshtein distance; one column of the table at a time, held in the bits of a number."""
-    if not a:
-        return len(b)
+    same = commonprefix((a, b))
+    a, b = a[len(same):], b[len(same):]
+    same = commonprefix((a[::-1], b[::-1]))
+    a, b = a[:len(a) - len(same)], b[:len(b) - len(same)]
+    if not a or not b:
+        return len(a) or len(b)
     full, top = (1 << len(a)) - 1, 1 << (len(a) - 1)
     places: dict[int, int] = {}
     for i, c in enumerate(a):
@@ -110,23 +120,36 @@ def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
         own = hashes[start:end]
         for at in range(0, len(own), 500):
             keep[start + at:min(start + at + 500, end)] = (np.bitwise_count(own[at:at + 500, None] ^ own) <= MAX_BITS).sum(1) > 1
-    return rows[keep][["pair", "line", "simhash"]]
+    return rows[keep][["number", "pair", "line", "simhash"]]
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between similar lines of a group.  Lines that are connected already aren't compared again."""
+    """Links of all the groups that one task compares."""
+    found = [link for _, own in rows.groupby("pair") for link in _links_within(own)]
+    return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _links_within(rows: pd.DataFrame) -> list[tuple[int, int]]:
+    """Links between similar lines of a group.  Lines that are connected already aren't compared
+    again, nor are those that met in the group of an earlier pair of blocks."""
+    number = int(rows["number"].iloc[0])
     lines, hashes, texts = rows["line"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["text"].tolist()
     homes, visitors = np.flatnonzero(rows["is_home"].to_numpy(bool)), np.flatnonzero(rows["is_visitor"].to_numpy(bool))
     names = {line: n for n, line in enumerate(dict.fromkeys(lines.tolist()))}
     node = np.array([names[x] for x in lines.tolist()])
     group, found = np.arange(len(names)), []
     for i in homes:
-        near = visitors[np.bitwise_count(hashes[visitors] ^ hashes[i]) <= MAX_BITS]
-        for j in near:
-            if group[node[i]] != group[node[j]] and similar(texts[i], texts[j]):
+        near = visitors[group[node[visitors]] != group[node[i]]]
+        differ = hashes[near] ^ hashes[i]
+        met = np.any([differ & np.uint64(bits) == 0 for bits in PAIRS[:number]], axis=0) if number else False
+        near = near[(np.bitwise_count(differ) <= MAX_BITS) & ~np.broadcast_to(met, len(near))]
+        while len(near):
+            j, near = near[0], near[1:]
+            if similar(texts[i], texts[j]):
                 found.append((lines[i], lines[j]))
                 group[group == group[node[j]]] = group[node[i]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                near = near[group[node[near]] != group[node[i]]]
+    return found
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -139,10 +162,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(lines_of(docs), "lines")
     distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("simhash").alias("simhash")),
                       "distinct-lines")
-    blocks = F.array(*[F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(_signed(a | b)))) for n, (a, b) in enumerate(combinations(BLOCKS, 2))])
+    blocks = F.array(*[F.struct(F.lit(n).alias("number"), F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(_signed(bits)))).alias("pair"))
+                       for n, bits in enumerate(PAIRS)])
     tasks = max(1, 10 * distinct.count() // TASK_ROWS)
-    near = stored(distinct.select("line", "simhash", F.explode(blocks).alias("pair")).groupBy(F.expr(f"pmod(pair, {tasks})").alias("task"))
-                  .applyInPandas(_near_members, "pair long, line long, simhash long"), "near-lines")
+    near = stored(distinct.select("line", "simhash", F.inline(blocks)).groupBy(F.expr(f"pmod(pair, {tasks})").alias("task"))
+                  .applyInPandas(_near_members, "number int, pair long, line long, simhash long"), "near-lines")
 
     wanted = (distinct.join(near.select("line").distinct(), "line").groupBy(F.col("first.doc_id").alias("doc_id"))
               .agg(F.collect_set("line").alias("lines")))
@@ -158,7 +182,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("text", "lines")
     texts = stored(texts.mapInPandas(pick, "line long, text binary").dropDuplicates(["line"]), "line-texts")
     compared = square_tiles(near.join(texts, "line").withColumn("home", F.lit(True)), "pair", "line", TILE_ROWS)
-    groups = connected_groups(compared.groupBy("pair", "tile").applyInPandas(_links, "a long, b long"))
+    tasks = 1 + near.count() // TILE_ROWS  # many small groups a task, or one tile of a large group
+    groups = connected_groups(compared.groupBy(F.expr(f"pmod(pair, {tasks})").alias("task"), "tile").applyInPandas(_links, "a long, b long"))
 
     member = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))
     kept = member.groupBy("root").agg(F.min("first").alias("kept"))

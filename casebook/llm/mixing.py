@@ -41,13 +41,12 @@ def _targets(cells: DataFrame, margin: str, given: Mapping[str, float] | None) -
     if given is None:
         wanted = present.withColumn("wish", F.pow("tokens", F.lit(TEMPERATURE)))
     else:
-        wishes = cells.sparkSession.createDataFrame(list(given.items()), "name string, wish double")
-        wanted = present.join(wishes, F.col("value").eqNullSafe(F.col("name")), "left").fillna(0.0, ["wish"])
+        wishes = cells.sparkSession.createDataFrame([(name, float(wish)) for name, wish in given.items()], "name string, wish double")
+        wanted = present.join(wishes, F.col("value") == F.col("name"))
     total = wanted.agg(F.sum("wish")).first()[0]
     if not total:
         raise ValueError(f"no token of the corpus has a {margin} with a target")
-    return wanted.select("value", (F.col("wish") / total).alias("target"), (F.col("tokens") * total / F.col("wish")).alias("most")
-                         if given is None else F.when(F.col("wish") > 0, F.col("tokens") * total / F.nullif("wish", F.lit(0.0))).alias("most"))
+    return wanted.select("value", (F.col("wish") / total).alias("target"), (F.col("tokens") * total / F.col("wish")).alias("most"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
@@ -58,6 +57,8 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     so where targets ask for more of a cell than there is, all of it is taken and the other
     cells make up for it.
     """
+    for margin, wishes in (targets or {}).items():
+        cells = cells.where(F.col(margin).isin([category for category, wish in wishes.items() if wish > 0]))
     largest = []
     for margin in MARGINS:
         wanted = stored(_targets(cells, margin, (targets or {}).get(margin)), "targets")

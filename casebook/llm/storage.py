@@ -6,6 +6,9 @@ size, so joins with it are broadcast only when it really is small.
 
 from __future__ import annotations
 
+import sys
+from types import ModuleType
+
 from pyspark.sql import DataFrame
 
 from casebook.session import fresh_folder
@@ -16,3 +19,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remembered(name: str) -> dict:
+    """A dictionary that a worker process keeps from one task to the next.
+
+    Functions sent to the executors bring new globals with every task, so it hangs on a module
+    of its own.  It may be empty at any time and must hold nothing that can't be made again.
+    """
+    memory = sys.modules.setdefault("_casebook_worker_memory", ModuleType("_casebook_worker_memory"))
+    return memory.__dict__.setdefault(name, {})

@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from casebook.llm.storage import remembered
 from casebook.session import fresh_folder
 
 END_ID = 2
@@ -40,6 +43,8 @@ DICTIONARY_DOCUMENTS = 500
 DICTIONARY_BYTES = 1 << 16
 # Words whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 400_000
+# Words without case and punctuation that a worker process remembers likewise.
+REMEMBERED_PIECES = 1_000_000
 
 BLOCKS = ("part int, block int, first_id long, last_id long, tokens_before long, dictionary string, "
           "doc_ids array<long>, n_tokens array<long>, offsets array<long>, payload binary")
@@ -50,24 +55,27 @@ BLOCKS = ("part int, block int, first_id long, last_id long, tokens_before long,
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
+# An apostrophe may begin a contraction.
+_PUNCTUATION = string.punctuation.replace("'", "")
 
-def _plain_word(tokenizer: Tokenizer, width: str) -> Callable[[str], bytes | None]:
+
+def _plain_word(tokenizer: Tokenizer, path: str, width: str) -> Callable[[str], bytes | None]:
     """Ids of a word of Latin letters, perhaps with punctuation after it, straight from the
     tokenizer's merge model; None for any other word.  Skipping the normalizer and splitter,
     which leave such words whole, takes a third of the time."""
-    pieces: dict[str, bytes] = {}
+    pieces = remembered(f"pieces of {path}")
 
     def piece(text: str) -> bytes:
         if (ids := pieces.get(text)) is None:
-            written = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = np.array([t.id for t in tokenizer.model.tokenize(written)], width).tobytes()
-            if len(pieces) > REMEMBERED_WORDS:
+            written = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = array("H" if width == "<u2" else "I", [t.id for t in tokenizer.model.tokenize(written)]).tobytes()
+            if len(pieces) > REMEMBERED_PIECES:
                 pieces.clear()
             pieces[text] = ids
         return ids
 
     def ids(word: str) -> bytes | None:
-        stem = word.rstrip(".,;:!?")
+        stem = word.rstrip(_PUNCTUATION)
         lower = stem.lower()
         if not lower.isalpha() or not (lower.isascii() or max(stem) < "\u0250"):
             return None
@@ -87,7 +95,7 @@ def encoder(tokenizer_path: str, by_word: bool, end_id: int | None) -> Callable[
     tokenizer = Tokenizer.from_file(tokenizer_path)
     width = "<u2" if tokenizer.get_vocab_size(with_added_tokens=True) <= 65_536 else "<u4"
     end = b"" if end_id is None else np.array([end_id], width).tobytes()
-    plain, known = _plain_word(tokenizer, width), {}
+    plain, known = _plain_word(tokenizer, tokenizer_path, width), {}
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
