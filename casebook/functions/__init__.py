@@ -1,10 +1,10 @@
 """Column expressions used across the analyses; all are built-in Spark expressions."""
 
-from casebook.functions.arith import int_div, mean_truncated, pct, pct_int, ratio_pct
+from casebook.functions.arith import int_div, pct, ratio_pct
 from casebook.functions.calendar import day_part, month_name, month_start, weekday_name
-from casebook.functions.text import label_key, like_ignore_case, parse_decimal, rstrip
+from casebook.functions.text import label_key, parse_decimal, rstrip
 
 __all__ = [
-    "day_part", "int_div", "label_key", "like_ignore_case", "mean_truncated", "month_name",
-    "month_start", "parse_decimal", "pct", "pct_int", "ratio_pct", "rstrip", "weekday_name",
+    "day_part", "int_div", "label_key", "month_name",
+    "month_start", "parse_decimal", "pct", "ratio_pct", "rstrip", "weekday_name",
 ]

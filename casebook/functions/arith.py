@@ -16,9 +16,14 @@ def int_div(a: str | Column, b: str | Column) -> Column:
     return F.when(b != 0, F.call_function("div", a.cast("long"), b.cast("long")))
 
 
-def mean_truncated(total: str | Column, count: str | Column) -> Column:
-    """``total / count`` truncated toward zero, as an integer average."""
-    return int_div(total, count)
+
+def exact_sum(value: str | Column) -> Column:
+    """Sum of floating-point amounts as a double that doesn't depend on the order of adding.
+
+    Amounts are added as decimals with ten places, so summing the same rows again, dealt
+    over other tasks, gives the very same number.
+    """
+    return F.sum(_col(value).cast("decimal(38,10)")).cast("double")
 
 
 def pct(part: str | Column, whole: str | Column) -> Column:
@@ -27,10 +32,6 @@ def pct(part: str | Column, whole: str | Column) -> Column:
     return F.when(whole != 0, F.lit(100.0) * part.cast("double") / whole.cast("double"))
 
 
-def pct_int(part: str | Column, whole: str | Column) -> Column:
-    """``100 * part`` divided by ``whole``, truncated toward zero to an integer."""
-    return int_div(_col(part).cast("long") * 100, whole)
-
 
 def ratio_pct(num: str | Column, den: str | Column) -> Column:
     """``num / den * 100`` as a double; NULL when ``den`` is 0 or a term is NULL."""

@@ -28,8 +28,3 @@ def parse_decimal(c: str | Column) -> Column:
     """Double value of decimal text; NULL for NULL, empty or unreadable text."""
     c = _col(c)
     return F.when(c.rlike(DECIMAL_TEXT), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double"))
-
-
-def like_ignore_case(c: str | Column, pattern: str) -> Column:
-    """SQL ``LIKE`` with ``%`` and ``_`` wildcards, ignoring case."""
-    return _col(c).ilike(pattern)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.arith import exact_sum
 from casebook.operators.ranking import above_average, extreme_rows, first_per_group, top_k
 from casebook.plans._report import stack_report
 
@@ -40,12 +41,12 @@ def top_invoices(invoices: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_city(invoices: DataFrame) -> DataFrame:
-    per = invoices.groupBy("billing_city").agg(F.sum("total").alias("total"))
+    per = invoices.groupBy("billing_city").agg(exact_sum("total").alias("total"))
     return extreme_rows(per, "total", round_to=2).select("total", "billing_city")
 
 
 def best_customer(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    per = invoices.groupBy("customer_id").agg(F.sum("total").alias("spent"))
+    per = invoices.groupBy("customer_id").agg(exact_sum("total").alias("spent"))
     best = extreme_rows(per, "spent", round_to=2)
     return best.join(customers, "customer_id", "inner").select("customer_id", "first_name", "last_name", "phone",
                                                                "email")
@@ -84,14 +85,14 @@ def top_artist_spend(invoices: DataFrame, lines: DataFrame, tracks: DataFrame, c
     per_artist = (per_track.join(tracks.select("track_id", "artist_id", "artist_name"), "track_id", "inner")
                            .groupBy("artist_id", "artist_name").agg(F.sum("amount").alias("amount")))
     best = top_k(per_artist, [F.round("amount", 2).desc(), F.col("artist_id").asc()], 1)
-    best_tracks = tracks.join(best.select("artist_id"), "artist_id", "left_semi").select("track_id")
-    per_invoice = (lines.join(best_tracks, "track_id", "left_semi")
-                        .groupBy("invoice_id").agg(F.sum(_line_amount()).alias("amount")))
+    # The name comes along with the id, so both are of the artist chosen once.
+    best_tracks = tracks.select("track_id", "artist_id").distinct().join(best.select("artist_id", "artist_name"), "artist_id")
+    per_invoice = (lines.join(best_tracks.select("track_id", "artist_name"), "track_id", "inner")
+                        .groupBy("invoice_id", "artist_name").agg(F.sum(_line_amount()).alias("amount")))
     per_customer = (per_invoice.join(invoices.select("invoice_id", "customer_id"), "invoice_id", "inner")
-                               .groupBy("customer_id").agg(F.sum("amount").alias("amount_spent")))
+                               .groupBy("customer_id", "artist_name").agg(F.sum("amount").alias("amount_spent")))
     return (per_customer.join(customers, "customer_id", "inner")
-            .select("customer_id", "first_name", "last_name", best.select("artist_name").scalar().alias("artist_name"),
-                    "amount_spent")
+            .select("customer_id", "first_name", "last_name", "artist_name", "amount_spent")
             .orderBy("amount_spent"))
 
 

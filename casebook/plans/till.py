@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.functions.arith import ratio_pct
+from casebook.functions.arith import exact_sum, ratio_pct
 from casebook.functions.calendar import day_part, month_name, month_start, weekday_name
 from casebook.functions.text import rstrip
 from casebook.operators.features import calendar_features
@@ -86,24 +86,24 @@ def monthly_revenue(r: DataFrame) -> DataFrame:
 
 def top_cogs_month(r: DataFrame) -> DataFrame:
     per = r.where(F.col("date").isNotNull()).groupBy(month_name("date").alias("month_name")).agg(
-        F.sum("cogs").alias("max_cog"))
+        exact_sum("cogs").alias("max_cog"))
     return extreme_rows(per, "max_cog", round_to=2)
 
 
 def top_line(r: DataFrame) -> DataFrame:
     per = r.where(F.col("product_line").isNotNull()).groupBy(line().alias("product_line")).agg(
-        F.sum("total").alias("max_revenue"))
+        exact_sum("total").alias("max_revenue"))
     return extreme_rows(per, "max_revenue", round_to=4)
 
 
 def top_city(r: DataFrame) -> DataFrame:
-    per = r.where(F.col("city").isNotNull()).groupBy("city").agg(F.sum("total").alias("max_revenue"))
+    per = r.where(F.col("city").isNotNull()).groupBy("city").agg(exact_sum("total").alias("max_revenue"))
     return extreme_rows(per, "max_revenue", round_to=4)
 
 
 def top_tax_line(r: DataFrame) -> DataFrame:
     per = r.where(F.col("product_line").isNotNull()).groupBy(line().alias("product_line")).agg(
-        F.sum(tax()).alias("max_tax"))
+        exact_sum(tax()).alias("max_tax"))
     return extreme_rows(per, "max_tax", round_to=4)
 
 

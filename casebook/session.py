@@ -2,14 +2,12 @@
 
 Jobs that store tables or cut lineage need a folder every executor can reach.  On a
 cluster that folder is the one named by ``spark.checkpoint.dir``; the library reads it
-from the session.  Only when the session names none (a local test run) does it create
-a folder of its own and register it as the checkpoint directory.
+from the session.  Only when the session names none (a local test run) does it use a
+folder in the session's warehouse and register it as the checkpoint directory.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,8 +27,8 @@ def workspace_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for stored tables and checkpoints.
 
     Order of lookup: ``casebook.workspace.dir``, the context's checkpoint directory,
-    ``spark.checkpoint.dir``.  When all are unset a fresh local folder is created and
-    registered as the checkpoint directory, which only suits single-machine runs.
+    ``spark.checkpoint.dir``.  When all are unset it is a folder in the session's warehouse,
+    which executors share as well, and becomes the checkpoint directory.
     """
     root = _conf_get(spark, _WORKSPACE_CONF)
     if root:
@@ -38,7 +36,7 @@ def workspace_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or _conf_get(spark, "spark.checkpoint.dir")
     if not root:
-        root = tempfile.mkdtemp(prefix="casebook-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/casebook-workspace"
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -58,40 +56,28 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path in its form.  A path without a scheme
+    means the cluster's default file system, as it does to Spark's readers and writers."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that Spark reads the path from."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so remote stores work too."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isFile())
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    if is_local(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    fs, hadoop_path = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
 
 
 # Settings the jobs are designed around on a large cluster: adaptive execution re-plans

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from casebook.functions.arith import exact_sum
 from casebook.plans import apparel, bank, epidemic, property as property_sales, subscriptions, till
 from casebook.sources.schemas import LEDGER_ENTRIES, PLAN_EVENTS, TILL_RECEIPTS
 from casebook.sources.store import publish, read_stored, versions, write_table
 from casebook.streaming.jobs import (
-    month_balance_writer, read_month_balances, run_current_plans, run_daily_revenue, run_month_balances,
+    compact_month_balances, month_balance_writer, read_month_balances, run_current_plans, run_daily_revenue, run_month_balances,
 )
 from casebook.streaming.jobs_sql import CURRENT_PLANS_SQL, DAILY_REVENUE_SQL, MONTH_BALANCES_SQL
 from tests.conftest import data_dir
@@ -67,31 +68,45 @@ def test_month_balances_survive_stop_and_replay(spark):
     final = run_month_balances(spark, source, table, checkpoint, max_files=1)
     assert_same(final, base, MONTH_BALANCES_SQL)
 
-    # Some months were closed into append-only chunks along the way.
-    assert versions(spark, f"{table}/closed")
+    # A replayed batch, whatever it holds, changes nothing.
     before = normalize(tuple(r) for r in read_month_balances(spark, table).collect())
-    last = versions(spark, f"{table}/open")[-1]
-    replay = spark.createDataFrame([(1, None, 999)], "customer_id long, month_start date, net_amount long")
-    month_balance_writer(table)(replay, last)
+    last = versions(spark, f"{table}/parts")[-1]
+    month_balance_writer(table)(deposits(spark, (1, 1, 999)), last)
     assert normalize(tuple(r) for r in read_month_balances(spark, table).collect()) == before
 
 
-def test_month_balances_rows_for_a_closed_month(spark):
-    """A batch bringing a row for a month already closed (delivered out of order) must
-    update that month and the later balances, without counting any month twice."""
-    work = tempfile.mkdtemp(prefix="casebook-stream-")
-    table = f"{work}/table"
-    write = month_balance_writer(table)
-    schema = "customer_id long, month_start date, net_amount long"
-    months = [dt.date(2021, m, 1) for m in range(1, 13)]
-    write(spark.createDataFrame([(1, m, 10) for m in months], schema), 0)
-    assert versions(spark, f"{table}/closed") == [0]
-    write(spark.createDataFrame([(1, dt.date(2021, 1, 1), 15)], schema), 1)
-    got = sorted((r.month_start.month, r.net_amount, r.balance) for r in read_month_balances(spark, table).collect())
-    assert got == [(1, 15, 15)] + [(m, 10, 15 + 10 * (m - 1)) for m in range(2, 13)]
-    write(spark.createDataFrame([(2, dt.date(2021, 12, 1), 5)], schema), 2)
-    got2 = read_month_balances(spark, table)
-    assert got2.count() == 13 and got2.where("customer_id = 1 AND month_start = '2021-12-01'").first().balance == 125
+def deposits(spark, *rows):
+    """Ledger rows from (customer, month of 2021, amount)."""
+    return spark.createDataFrame([(c, dt.date(2021, m, 5), "deposit", amount, None) for c, m, amount in rows], LEDGER_ENTRIES)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_month_balances_do_not_depend_on_batches(spark, compacted):
+    """The oldest month arrives last, and one month brings only NULL amounts in a batch of
+    its own; balances equal those of a single batch."""
+    rows = [(1, 12, 100), (1, 6, 100), (1, 7, None), (2, 1, 5), (1, 1, 100)]
+    tables = [tempfile.mkdtemp(prefix="casebook-stream-") + "/table" for _ in range(2)]
+    month_balance_writer(tables[0])(deposits(spark, *rows), 0)
+    for number, row in enumerate(rows):
+        month_balance_writer(tables[1])(deposits(spark, row), number)
+        if compacted:
+            compact_month_balances(spark, tables[1])
+    one, many = (sorted(map(tuple, read_month_balances(spark, t).collect())) for t in tables)
+    assert one == many
+    assert [balance for customer, _, _, balance in one if customer == 1] == [100, 200, 200, 300]
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark):
+    """The session's default file system decides, not the local disk."""
+    path = tempfile.mkdtemp(prefix="casebook-store-") + "/t"
+    write_table(spark.range(3), path)
+    assert versions(spark, path) == versions(spark, f"file://{path}") == [0]
+
+
+def test_exact_sums_do_not_depend_on_partitions(spark):
+    amounts = spark.range(30_000).select((F.rand(3) * 1e12).alias("x")).cache()
+    sums = {amounts.repartition(n).agg(exact_sum("x")).first()[0] for n in (1, 3, 7, 16)}
+    assert len(sums) == 1
 
 
 def test_current_plans_survive_stop_with_repeats_across_chunks(spark):
