@@ -26,13 +26,16 @@ MAX_BITS = 3
 SIMILARITY = 0.8
 BLOCKS = ((1 << 13) - 1, ((1 << 13) - 1) << 13, ((1 << 13) - 1) << 26, ((1 << 13) - 1) << 39, ((1 << 12) - 1) << 52)
 PAIRS = [a | b for a, b in combinations(BLOCKS, 2)]
-# Rows that one task compares at a time, and words whose hashes it remembers.
+# Rows that one task compares at a time, and words that it hashes at a time.
 TASK_ROWS = 200_000
 TILE_ROWS = 5_000
-REMEMBERED_WORDS = 500_000
+BLOCK_WORDS = 100_000
 
 _PLAIN = bytes(
     ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 or b == 10 else 32 for b in range(256))
+_LETTERS = np.array([0 if b in b" \n" else xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+# Odd factors; they repeat in longer words.
+_PLACES = np.array([xxhash.xxh3_64_intdigest(b"%d" % place) | 1 for place in range(1024)], np.uint64)
 
 
 def plain_lines(text: str | None) -> list[bytes]:
@@ -40,23 +43,41 @@ def plain_lines(text: str | None) -> list[bytes]:
     return [b" ".join(line.split()) for line in (text or "").encode("utf-8", "replace").translate(_PLAIN).split(b"\n")]
 
 
-def _simhashes(lines: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each word of a text, given where the words start: the sum of a number per letter
+    and place, mixed.  Blanks count nothing."""
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), BLOCK_WORDS):
+        own = starts[at:at + BLOCK_WORDS]
+        end = starts[at + BLOCK_WORDS] if at + BLOCK_WORDS < len(starts) else len(data)
+        places = np.arange(own[0], end) - np.repeat(own, np.diff(own, append=end))
+        hashes[at:at + BLOCK_WORDS] = np.add.reduceat(_LETTERS[data[own[0]:end]] * _PLACES[places & len(_PLACES) - 1], own - own[0])
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(factor)
+    return hashes ^ hashes >> np.uint64(31)
+
+
+def _simhashes(lines: list[bytes]) -> np.ndarray:
     """SimHash of each line, none of them blank: every bit is the majority vote of its words.
 
     Words of up to three letters vote only where there are no others.  They are much the same
     in all long lines, and would make those look alike.
     """
-    words = [[w for w in own if len(w) > 3] or own for own in (line.split() for line in lines)]
-    flat = [w for line in words for w in line]
-    if new := set(flat).difference(known):
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            new = set(flat)
-        known.update((w, xxhash.xxh3_64_intdigest(w)) for w in new)
-    hashes = np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    votes = np.add.reduceat(np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64), np.cumsum(lengths) - lengths, 0, np.int32)
-    return np.packbits(votes * 2 > lengths[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    data = np.frombuffer(b"\n".join(lines), np.uint8)
+    blanks = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate(([0], blanks + 1))
+    first = np.flatnonzero(np.concatenate(([True], data[blanks] == 10)))
+    long = np.append(blanks, len(data)) - starts > 3
+    votes = long | ~np.repeat(np.logical_or.reduceat(long, first), np.diff(first, append=len(starts)))
+    lengths = np.add.reduceat(votes, first, dtype=np.int64)
+    # Eight counters of a byte each are added at a time, for up to 255 words.
+    parts = -(-lengths // 255)
+    ends = np.cumsum(parts)
+    within = np.arange(ends[-1]) - np.repeat(ends - parts, parts)
+    bits = np.unpackbits(_word_hashes(data, starts)[votes].view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
+    sums = np.add.reduceat(bits, np.repeat(np.cumsum(lengths) - lengths, parts) + 255 * within).view(np.uint8)
+    sums = np.add.reduceat(sums, ends - parts, 0, np.int64)
+    return np.packbits(sums * 2 > lengths[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -64,7 +85,6 @@ def lines_of(docs: DataFrame) -> DataFrame:
     with words."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
@@ -73,7 +93,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
                     ids, numbers, lines = zip(*rows)
                     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
                     yield pd.DataFrame({"doc_id": ids, "line_no": np.array(numbers, np.int32), "line": digests.view(np.int64),
-                                        "simhash": _simhashes(lines, known).view(np.int64)})
+                                        "simhash": _simhashes(lines).view(np.int64)})
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInPandas(split, "doc_id long, line_no int, line long, simhash long"))
@@ -140,9 +160,10 @@ def _links_within(rows: pd.DataFrame) -> list[tuple[int, int]]:
     group, found = np.arange(len(names)), []
     for i in homes:
         near = visitors[group[node[visitors]] != group[node[i]]]
-        differ = hashes[near] ^ hashes[i]
-        met = np.any([differ & np.uint64(bits) == 0 for bits in PAIRS[:number]], axis=0) if number else False
-        near = near[(np.bitwise_count(differ) <= MAX_BITS) & ~np.broadcast_to(met, len(near))]
+        near = near[np.bitwise_count(hashes[near] ^ hashes[i]) <= MAX_BITS]
+        if len(near) and number:
+            differ = hashes[near] ^ hashes[i]
+            near = near[~np.any([differ & np.uint64(bits) == 0 for bits in PAIRS[:number]], axis=0)]
         while len(near):
             j, near = near[0], near[1:]
             if similar(texts[i], texts[j]):

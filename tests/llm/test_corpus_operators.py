@@ -145,6 +145,15 @@ def test_fuzzy_lines(spark):
     assert found == {(2, 0, 1, 0), (2, 1, 1, 0)}
 
 
+def test_line_fingerprints_are_majority_votes():
+    lines = [b"a", b"ab cd", b"x" * 5000 + b" yy", " ".join(f"word{i % 7}" for i in range(1000)).encode(),
+             " ".join(f"number{i}" for i in range(511)).encode(), "é ünïc".encode(), *(prose(n, n).encode() for n in range(1, 30))]
+    for line, found in zip(lines, fuzzy_lines._simhashes(lines).tolist()):
+        words = [w for w in line.split() if len(w) > 3] or line.split()
+        hashes = [int(fuzzy_lines._word_hashes(np.frombuffer(w, np.uint8), np.array([0]))[0]) for w in words]
+        assert found == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_edit_distance():
     def table_distance(a, b):
         row = list(range(len(b) + 1))
