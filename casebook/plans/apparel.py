@@ -24,7 +24,7 @@ from casebook.plans._report import stack_report
 from casebook.sources.schemas import BASKET_LINES, declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
-from casebook.session import fresh_folder
+from casebook.session import fresh_folder, lasting_folder
 
 PRODUCT_DETAILS_SCHEMA = declare(
     ("product_id", "string"), ("price", "int"), ("product_name", "string"), ("category_id", "int"),
@@ -250,7 +250,7 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 def product_details_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build the product detail table, store it, and return the stored rows."""
     products = product_details(read_table(spark, base, "product_tree"), read_table(spark, base, "style_prices"))
-    return publish(products, out or fresh_folder(spark, "product_details"), PRODUCT_DETAILS_SCHEMA)
+    return publish(products, out or lasting_folder(spark, "product_details", base), PRODUCT_DETAILS_SCHEMA)
 
 
 def product_totals_job(spark, base):

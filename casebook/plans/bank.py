@@ -23,7 +23,7 @@ from casebook.functions.text import label_key
 from casebook.operators.metrics import count_by_category, percentiles
 from casebook.operators.temporal import running_total
 from casebook.plans._report import stack_report
-from casebook.session import fresh_folder
+from casebook.session import fresh_folder, lasting_folder
 from casebook.sources.schemas import LEDGER_ENTRIES, declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
@@ -269,7 +269,7 @@ def customer_profile_job(spark, base):
 
 
 def typed_load_job(spark, base, out: str | None = None):
-    ledger, _quarantine = load_ledger(spark, base, out or fresh_folder(spark, "ledger_load"))
+    ledger, _quarantine = load_ledger(spark, base, out or lasting_folder(spark, "ledger_load", base))
     return ledger
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casebook.functions.arith import ratio_pct
 from casebook.operators.cleaning import retype
 from casebook.operators.temporal import running_total
-from casebook.session import fresh_folder
+from casebook.session import lasting_folder
 from casebook.sources.schemas import declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
@@ -196,7 +196,7 @@ def vaccination_rate_job(spark, base):
 
 
 def vaccination_publish_job(spark, base, path: str | None = None):
-    return vaccination_publish(*_both(spark, base), path or fresh_folder(spark, "people_vaccinated"))
+    return vaccination_publish(*_both(spark, base), path or lasting_folder(spark, "people_vaccinated", base))
 
 
 def location_summary_job(spark, base):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from casebook.operators.cleaning import fill_from_group, keep_first_by, recode, split_first, split_from_right
-from casebook.session import fresh_folder
+from casebook.session import lasting_folder
 from casebook.sources.schemas import declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
@@ -123,7 +123,7 @@ def parcel_fill_audit(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs (spark, base folder)
 
 def sales_clean_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    return store_clean_sales(read_table(spark, base, "property_sales"), path or fresh_folder(spark, "sales_clean"))
+    return store_clean_sales(read_table(spark, base, "property_sales"), path or lasting_folder(spark, "sales_clean", base))
 
 
 def sale_date_job(spark, base):

@@ -17,7 +17,7 @@ from casebook.functions.arith import int_div, ratio_pct
 from casebook.operators.cleaning import band
 from casebook.operators.temporal import state_as_of, time_between, transitions
 from casebook.plans._report import stack_report
-from casebook.session import fresh_folder
+from casebook.session import fresh_folder, lasting_folder
 from casebook.sources.schemas import PLAN_EVENTS, declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
@@ -262,7 +262,7 @@ def customer_journey_job(spark, base):
 
 
 def events_load_job(spark, base, out: str | None = None):
-    loaded, _quarantine = load_events(spark, base, out or fresh_folder(spark, "plan_events_load"))
+    loaded, _quarantine = load_events(spark, base, out or lasting_folder(spark, "plan_events_load", base))
     return loaded
 
 

@@ -16,7 +16,7 @@ from casebook.functions.text import rstrip
 from casebook.operators.features import calendar_features
 from casebook.operators.ranking import extreme_rows
 from casebook.plans._report import stack_report
-from casebook.session import fresh_folder
+from casebook.session import lasting_folder
 from casebook.sources.schemas import declare
 from casebook.sources.store import publish
 from casebook.sources.tables import read_table
@@ -233,7 +233,7 @@ def _r(spark, base):
 
 
 def receipts_enrich_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    return store_enriched(_r(spark, base), path or fresh_folder(spark, "till_enriched"))
+    return store_enriched(_r(spark, base), path or lasting_folder(spark, "till_enriched", base))
 
 
 def sales_report_job(spark, base):

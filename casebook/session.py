@@ -8,6 +8,7 @@ folder in the session's warehouse and register it as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the workspace where job ``name`` keeps its results for the tables in
+    ``source``.  It is the same in every run, so a rerun replaces the job's earlier output and a
+    restarted stream goes on where it stopped."""
+    return f"{workspace_root(spark)}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _file_system(spark: SparkSession, path: str):
     """Hadoop's file system for ``path`` and the path in its form.  A path without a scheme
     means the cluster's default file system, as it does to Spark's readers and writers."""

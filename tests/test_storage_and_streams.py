@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arith import exact_sum
 from casebook.plans import apparel, bank, epidemic, property as property_sales, subscriptions, till
+from casebook.session import lasting_folder
 from casebook.sources.schemas import LEDGER_ENTRIES, PLAN_EVENTS, TILL_RECEIPTS
 from casebook.sources.store import publish, read_stored, versions, write_table
+from casebook.sources.tables import read_table
+from casebook.streaming import jobs
 from casebook.streaming.jobs import (
     compact_month_balances, month_balance_writer, read_month_balances, run_current_plans, run_daily_revenue, run_month_balances,
 )
@@ -228,3 +231,40 @@ def test_scale_settings_keep_explicit_values(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+@pytest.mark.parametrize("job, name", [
+    (property_sales.sales_clean_job, "sales_clean"),
+    (till.receipts_enrich_job, "till_enriched"),
+    (epidemic.vaccination_publish_job, "people_vaccinated"),
+    (bank.typed_load_job, "ledger_load/ledger"),
+    (subscriptions.events_load_job, "plan_events_load/plan_events"),
+])
+def test_a_rerun_replaces_the_stored_table(spark, job, name):
+    folder = data_dir("sf0.001")
+    first, again = job(spark, folder), job(spark, folder)
+    assert again.exceptAll(first).isEmpty() and again.count() == first.count()
+    top, _, table = name.partition("/")
+    path = f"{lasting_folder(spark, top, folder)}/{table}".rstrip("/")
+    assert len(versions(spark, path)) == 2
+    assert read_stored(spark, path).count() == first.count()
+
+
+@pytest.mark.parametrize("job, source, total", [
+    (jobs.daily_revenue_job, "till_receipts", "sales"),
+    (jobs.month_balances_job, "ledger_entries", "net_amount"),
+    (jobs.current_plans_job, "plan_events", "changes"),
+])
+def test_a_restarted_stream_job_goes_on_with_new_files(spark, tmp_path, job, source, total):
+    rows = read_table(spark, data_dir("sf0.001"), source)
+    key = F.xxhash64(*rows.columns) % 2 == 0  # repeated rows stay together
+    target = f"{tmp_path}/parts/{source}.parquet"
+    rows.where(key).coalesce(1).write.parquet(target)
+    first = job(spark, f"{tmp_path}/parts").agg(F.sum(total)).first()[0]
+    assert job(spark, f"{tmp_path}/parts").agg(F.sum(total)).first()[0] == first
+    rows.where(~key).coalesce(1).write.mode("append").parquet(target)
+    found = job(spark, f"{tmp_path}/parts")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/whole/{source}.parquet")
+    whole = job(spark, f"{tmp_path}/whole")
+    rounded = lambda df: df.select([F.round(c, 2).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+    assert rounded(found).exceptAll(rounded(whole)).isEmpty() and found.count() == whole.count()
