@@ -274,8 +274,9 @@ def typed_load_job(spark, base, out: str | None = None):
 
 
 def case_report_job(spark, base):
-    """Load allocations and validated transactions into stored tables, then answer all
-    questions from the stored copies."""
+    """Load allocations and transactions into stored tables, then answer all questions from
+    the stored copies.  Transactions are kept as they are, so each answer equals that of its
+    single question."""
     out = fresh_folder(spark, "bank_case")
     nodes = publish(read_table(spark, base, "node_assignments"), f"{out}/node_assignments",
                     read_table(spark, base, "node_assignments").schema)
