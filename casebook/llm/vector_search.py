@@ -2,9 +2,10 @@
 
 A bounded sample of the vectors is halved again and again into lists of equal size, whose
 centroids index the whole table.  Every vector goes to the list of its nearest centroid and
-to others that are almost as near, so neighbours across a border still meet.  A query finds
-its nearest centroids by walking a graph of neighbouring centroids in memory, and visits the
-lists that are not much farther than the nearest.  Within a list scores are exact.
+to others that are almost as near, so neighbours across a border still meet.  A query visits
+the lists that are not much farther than the nearest.  How much is measured for each table:
+some of the queries are compared with all vectors, and the reach grows until they find
+nearly all of their true neighbours.  Within a list scores are exact.
 
 Inner products are turned into distances by one more component that gives all stored
 vectors the same length.
@@ -12,7 +13,6 @@ vectors the same length.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +27,12 @@ NEIGHBOURS = 20
 SAMPLE = 50_000
 LIST_ROWS = 500
 MAX_LISTS = 4096
-# A vector is copied to lists within this ratio of its nearest, and a query visits lists
-# within that ratio of its own.
+# A vector is copied to lists within this ratio of its nearest.
 COPY_RATIO, MOST_COPIES = 1.05, 4
+# A query visits lists within this ratio of its nearest at least, and within the ratio at which
+# so many queries find this part of their true neighbours.
 VISIT_RATIO = 1.08
-GRAPH_LINKS, BREADTH = 16, 64
+MEASURED_QUERIES, RECALL = 300, 0.98
 # Longer lists, as of equal vectors, are searched in parts of this size.
 PART_ROWS = 20_000
 
@@ -47,7 +48,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 class CentroidIndex:
-    """Centroids of balanced lists and a graph between them."""
+    """Centroids of balanced lists."""
 
     def __init__(self, sample: np.ndarray, lists: int, longest: float):
         self.longest = longest
@@ -58,9 +59,6 @@ class CentroidIndex:
             order = np.argsort(points[own] @ self._axis(points[own]), kind="stable")
             groups += [own[order[: len(own) // 2]], own[order[len(own) // 2:]]]
         self.centroids = np.array([points[g].mean(0) for g in groups])
-        near = self._distances(self.centroids).argsort(1)
-        chance = np.random.default_rng(0).integers(0, len(groups), (len(groups), 2))  # far links lead out of dead ends
-        self.links = np.concatenate((near[:, 1:GRAPH_LINKS + 1], chance), 1)
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.maximum(self.longest ** 2 - (vectors ** 2).sum(1), 0)
@@ -86,27 +84,43 @@ class CentroidIndex:
         ranks = distances.argsort(1).argsort(1)
         return np.nonzero((ranks == 0) | (ranks < MOST_COPIES) & (distances <= COPY_RATIO * distances.min(1, keepdims=True)))
 
-    def lists_near(self, query: np.ndarray) -> list[int]:
-        """Lists to visit for a query: a best-first walk over the graph that goes on from every
-        centroid within the ratio of the nearest so far."""
-        point = np.append(query * self.longest / np.linalg.norm(query), 0)
-        far = lambda ids: np.sqrt(((self.centroids[ids] - point) ** 2).sum(1))
-        start = np.arange(0, len(self.centroids), max(1, len(self.centroids) // 16))
-        seen, heap = dict(zip(start.tolist(), far(start).tolist())), []
-        heap = [(d, i) for i, d in seen.items()]
-        heapq.heapify(heap)
-        best, walked = heap[0][0], 0
-        while heap:
-            d, i = heapq.heappop(heap)
-            if d > VISIT_RATIO * best and walked >= BREADTH:
-                break
-            walked += 1
-            if new := [j for j in set(self.links[i].tolist()) if j not in seen]:
-                for j, dj in zip(new, far(np.array(new)).tolist()):
-                    seen[j] = dj
-                    best = min(best, dj)
-                    heapq.heappush(heap, (dj, j))
-        return [i for i, d in seen.items() if d <= VISIT_RATIO * best]
+    def remoteness(self, queries: np.ndarray) -> np.ndarray:
+        """Distance of each query to all lists, as a ratio of that to its nearest."""
+        points = queries * (self.longest / np.linalg.norm(queries, axis=1, keepdims=True))
+        distances = self._distances(np.column_stack((points, np.zeros(len(points)))))
+        return distances / np.maximum(distances.min(1, keepdims=True), 1e-12 * self.longest)
+
+
+def _visit_ratio(index: CentroidIndex, rows: DataFrame, posted: DataFrame, asked: DataFrame, count: int) -> float:
+    """The ratio within which queries find ``RECALL`` of their true neighbours, measured by
+    comparing some of them with all rows."""
+    some = asked.orderBy(F.xxhash64("vec_id")).limit(MEASURED_QUERIES).collect()
+    if not some:
+        return VISIT_RATIO
+    ids, queries = np.array([r["vec_id"] for r in some]), np.array([r["vector"] for r in some])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near, scores = np.empty((len(ids), 0), np.int64), np.empty((len(ids), 0))
+        for batch in batches:
+            own = batch["vec_id"].to_numpy()
+            new = queries @ np.array(batch["vector"].tolist()).T
+            new[own == ids[:, None]] = -np.inf
+            near, scores = np.hstack((near, np.broadcast_to(own, new.shape))), np.hstack((scores, new))
+            if scores.shape[1] > count:
+                top = np.argpartition(-scores, count - 1, 1)[:, :count]
+                near, scores = np.take_along_axis(near, top, 1), np.take_along_axis(scores, top, 1)
+        found = pd.DataFrame({"query": np.repeat(np.arange(len(ids)), near.shape[1]), "vec_id": near.ravel(), "score": scores.ravel()})
+        yield found[found["score"] > -np.inf]
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    true = (rows.mapInPandas(compare, "query long, vec_id long, score double")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query", "vec_id"))
+    places = posted.select("vec_id", "list").join(F.broadcast(stored(true, "true-neighbours")), "vec_id").toPandas()
+    if places.empty:
+        return VISIT_RATIO
+    places["ratio"] = index.remoteness(queries)[places["query"], places["list"]]
+    needed = places.groupby(["query", "vec_id"])["ratio"].min()
+    return max(VISIT_RATIO, float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9))
 
 
 def _best(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,14 +159,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lists = [index.lists_near(np.asarray(v)) for v in batch["vector"]]
-            yield batch.assign(list=lists).explode("list").astype({"list": "int64"})
+            for at in range(0, len(batch), 2000):
+                part = batch.iloc[at:at + 2000]
+                row, lists = np.nonzero(index.remoteness(np.array(part["vector"].tolist())) <= reach)
+                yield part.iloc[row].assign(list=lists)
 
     columns = "vec_id long, vector array<double>, list long"
     posted = stored(rows.mapInPandas(post, columns), "posting-lists")
+    asked = stored(usable(queries), "queries")
+    reach = _visit_ratio(index, rows, posted, asked, count)
     parts = stored(posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")), "list-parts")
     posted = posted.join(F.broadcast(parts), "list").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).drop("parts")
-    visits = (usable(queries).mapInPandas(visit, columns).join(F.broadcast(parts), "list")
+    visits = (asked.mapInPandas(visit, columns).join(F.broadcast(parts), "list")
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"))
 
     def search(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

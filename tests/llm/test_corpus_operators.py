@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -188,6 +189,20 @@ def test_nearest_vectors(spark):
     assert [j for j, _ in found[20]][:5] == [10, 11, 12, 13, 14]
 
 
+def test_nearest_vectors_over_hundreds_of_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 50)
+    vectors = np.random.default_rng(6).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    pd.DataFrame({"vec_id": range(len(vectors)), "embedding": list(vectors)}).to_parquet(tmp_path / "vectors.parquet")
+    stored = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = {(r["query_id"], r["vec_id"]) for r in vector_search.nearest(stored, stored.where("vec_id % 50 = 0")).collect()}
+    asked = np.arange(0, len(vectors), 50)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -1
+    want = {(int(q), int(i)) for q, near in zip(asked, np.argsort(-scores, 1)[:, :20]) for i in near}
+    assert len(found & want) >= 0.95 * len(want)
+
+
 def test_contaminated_documents(spark):
     question = "Tom has 3 apples and gives 3 apples to Mary, so how many apples are left after 5 days?"
     benchmark = spark.createDataFrame([(1, question), (2, "too short"), (3, None), (4, question)], "item_id int, text string")
