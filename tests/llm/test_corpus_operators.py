@@ -222,6 +222,16 @@ def test_mix_reaches_its_targets(spark):
     assert len(sample) == 2 and totals["en"] / totals["de"] == pytest.approx(1, abs=0.15)
 
 
+def test_scarce_categories_do_not_shrink_the_mix(spark, caplog):
+    cells = [("a", "en", "prose", 60_000_000), ("b", "en", "prose", 40_000_000), ("a", "xx", "prose", 100)]
+    cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    found = {(r["source"], r["lang"]): r["probability"] for r in mixing.rake(cells).collect()}
+    assert found["a", "xx"] == pytest.approx(1) and found["a", "en"] > 0.8 and found["b", "en"] > 0.9
+    assert "lang 'xx'" in caplog.text and "lang 'en'" not in caplog.text
+    half = mixing.rake(cells, budget=50_000_000)
+    assert half.selectExpr("sum(tokens * probability)").first()[0] == pytest.approx(50_000_000, rel=0.01)
+
+
 def test_maximal_segments():
     def plain(scores, start, end):
         best = max(((sum(scores[i:j]), i - j, -i, i, j) for i in range(start, end) for j in range(i + 1, end + 1)), default=None)
