@@ -1,7 +1,8 @@
 """Benchmark questions in a corpus, also with other numbers, names or units.
 
-A text becomes a template: numbers, names and units turn into placeholders for their kind,
-all other words into hashes.  Every window of five template words of every document is
+A text becomes a template: numbers and units turn into placeholders for their kind, all other
+words into hashes.  Where a question has a name, any word matches, whatever its case or
+place in the sentence.  Every window of five template words of every document is
 looked up among the benchmark's windows.  Where one is found, the passage around it is
 compared with the whole question: four fifths of the question's windows must be there, and
 the slots must agree.  That is, wherever the question repeats a value the passage repeats
@@ -36,12 +37,10 @@ UNITS = """mm cm m km mg g kg lb lbs oz ml l litre litres liter liters inch inch
 NUMBER_WORDS = """two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred
     thousand million""".split()
 
-# A capitalized word inside a sentence is a name.
-_NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
+# Capitalized words, and those inside a sentence.
+_CAPITALIZED = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}+(?![\p{L}\p{M}])"
+_INSIDE = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
 _WORD = r"\p{N}+(?:[.,:/]\p{N}+)*|[\p{L}\p{M}]+"
-# It is marked by a character of the private-use area, which counts as a letter below.
-NAME_MARK = "\ue000"
-_MARKED_WORD = _WORD.replace("[", f"[{NAME_MARK}", 2).replace(f"[{NAME_MARK}.,", "[.,")
 
 
 def words(text: Column) -> Column:
@@ -49,24 +48,41 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
-def template(text: Column) -> Column:
-    """One ``long`` per element of ``words``: the kind of a slot, or the hash of a word."""
-    marked = F.regexp_extract_all(F.lower(F.regexp_replace(text, _NAME, NAME_MARK)), F.lit(_MARKED_WORD), F.lit(0))
-    return F.transform(marked, lambda w: F.when((w >= "0") & (w < ":") | w.isin(NUMBER_WORDS), F.lit(NUMBER))
-                       .when(w.startswith(NAME_MARK), F.lit(NAME))
+def template(words: Column) -> Column:
+    """One ``long`` per word: the kind of a number or unit, or the hash of another word."""
+    return F.transform(words, lambda w: F.when((w >= "0") & (w < ":") | w.isin(NUMBER_WORDS), F.lit(NUMBER))
                        .when(w.isin(UNITS), F.lit(UNIT))
                        .otherwise(F.xxhash64(w)))
 
 
-def _window_at(codes: Column, at: Column) -> Column:
-    return F.xxhash64(*[F.get(codes, at + i) for i in range(WINDOW)])
+def question_names(benchmark: DataFrame) -> DataFrame:
+    """``item_id, names``: the lower-case names in each question that has any.
+
+    A capitalized word is a name if it stands inside a sentence, or if no question has it in
+    lower case.
+    """
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    common = benchmark.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{M}])\p{Ll}+"), F.lit(0))).alias("name")).distinct()
+    inside = benchmark.select("item_id", F.explode(found(_INSIDE)).alias("name")).withColumn("name", F.lower("name"))
+    opening = benchmark.select("item_id", F.explode(found(_CAPITALIZED)).alias("name")).withColumn("name", F.lower("name"))
+    return inside.union(opening.join(common, "name", "left_anti").select("item_id", "name")).groupBy("item_id").agg(F.collect_set("name").alias("names"))
+
+
+def _window_at(codes: Column, at: Column, mask: Column | int) -> Column:
+    """Hash of a window in which the places of the mask's bits match any word."""
+    if isinstance(mask, int):
+        return F.xxhash64(F.lit(mask), *[F.lit(0).cast("long") if mask >> i & 1 else F.get(codes, at + i) for i in range(WINDOW)])
+    return F.xxhash64(mask, *[F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(0).cast("long")).otherwise(F.get(codes, at + i)) for i in range(WINDOW)])
+
+
+def _name_mask(codes: Column, at: Column) -> Column:
+    return sum((F.when(F.get(codes, at + i) == NAME, F.lit(1 << i)).otherwise(F.lit(0)) for i in range(WINDOW)), F.lit(0))
 
 
-def _windows(codes: Column) -> Column:
-    """Hashes of all windows of a template; none when it is too short."""
+def _places(codes: Column) -> Column:
+    """Where the windows of a template start; none when it is too short."""
     last = F.size(codes) - WINDOW
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: _window_at(codes, i))).otherwise(
-        F.array().cast("array<bigint>"))
+    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
 
 
 def _is_slot(code: Column) -> Column:
@@ -80,21 +96,25 @@ def question_windows(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     one; its ``item_id`` is the smallest.  Questions without a window of enough ordinary
     words, such as those under five words, can't be told from other text and are left out.
     """
-    asked = (benchmark.select("item_id", words(F.col("text")).alias("words"), template(F.col("text")).alias("codes"))
+    asked = (benchmark.join(question_names(benchmark), "item_id", "left").select("item_id", "names", words(F.col("text")).alias("words"))
+             .withColumn("codes", F.zip_with("words", template(F.col("words")), lambda w, c: F.when(
+                 ~_is_slot(c) & F.coalesce(F.array_contains("names", w), F.lit(False)), F.lit(NAME).cast("long")).otherwise(c)))
              .withColumn("pattern", F.transform("codes", lambda c, i: F.when(
                  _is_slot(c), F.array_position(F.col("words"), F.get("words", i))).otherwise(F.lit(0))))
              .groupBy("codes", "pattern").agg(F.min_by("words", "item_id").alias("words"), F.min("item_id").alias("item_id")))
-    placed = asked.select("item_id", F.posexplode(_windows(F.col("codes"))).alias("at", "hash"), "codes").where(
+    placed = asked.select("item_id", F.explode(_places(F.col("codes"))).alias("at"), "codes").where(
         F.size(F.filter(F.slice("codes", F.col("at") + 1, WINDOW), lambda c: ~_is_slot(c))) >= LEAST_WORDS)
-    placed = stored(placed.groupBy("item_id", "hash").agg(F.min("at").alias("at")), "question-windows")
+    placed = placed.withColumn("mask", _name_mask(F.col("codes"), F.col("at")))
+    placed = placed.withColumn("hash", _window_at(F.col("codes"), F.col("at"), F.col("mask")))
+    placed = stored(placed.groupBy("item_id", "hash", "mask").agg(F.min("at").alias("at")), "question-windows")
     shared = placed.groupBy("hash").agg(F.count("*").alias("questions"))
     own = Window.partitionBy("item_id")
     anchors = (placed.join(shared, "hash")
-               .withColumn("rank", F.row_number().over(own.orderBy("questions", "at")))
+               .withColumn("rank", F.row_number().over(own.orderBy("questions", F.bit_count("mask"), "at")))
                .withColumn("windows", F.count("*").over(own))
                .where(F.col("rank") <= F.floor((1 - SIMILARITY) * F.col("windows") + 1e-9) + 1)
-               .select("hash", "item_id", "at"))
-    hashes = placed.groupBy("item_id").agg(F.collect_set("hash").alias("hashes"))
+               .select("hash", "item_id", "at", "mask"))
+    hashes = placed.groupBy("item_id").agg(F.collect_set("hash").alias("hashes"), F.collect_set("mask").alias("masks"))
     return stored(asked.join(hashes, "item_id"), "questions"), stored(anchors, "anchors")
 
 
@@ -108,12 +128,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     questions, anchors = question_windows(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL"))
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    masks = [r["mask"] for r in anchors.select("mask").distinct().collect()]  # 16 at most
+    anchors = anchors.drop("mask")
     if anchors.count() <= BROADCAST_WINDOWS:
         anchors = F.broadcast(anchors)
-    looked_up = (docs.select("doc_id", template(F.col("text")).alias("codes"))
+    looked_up = (docs.select("doc_id", template(words(F.col("text"))).alias("codes"))
                  .where(F.size("codes") >= WINDOW)
                  .select("doc_id", "codes", F.explode(F.sequence(F.lit(0), F.size("codes") - WINDOW)).alias("found_at"))
-                 .select("doc_id", "found_at", _window_at(F.col("codes"), F.col("found_at")).alias("hash")))
+                 .select("doc_id", "found_at", F.explode(F.array(*[_window_at(F.col("codes"), F.col("found_at"), m) for m in masks]).cast("array<long>")).alias("hash")))
     passages = stored(looked_up.join(anchors, "hash").select("doc_id", "item_id", (F.col("found_at") - F.col("at")).alias("start")).distinct(),
                       "passages")
 
@@ -121,16 +143,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     room = F.ceil(F.size("codes") * (1 - SIMILARITY)).cast("int")
     begin = F.greatest(F.col("start") - room, F.lit(0))
     there = F.slice("doc_codes", begin + 1, F.size("codes") + 2 * room)
+    windows = F.flatten(F.transform("masks", lambda m: F.transform(_places(there), lambda i: _window_at(there, i, m))))
+    # A name is paired with a word only between words that match, as the passage may be shifted.
+    told = lambda i: F.when(F.col("start") + i >= 0, F.get("doc_codes", F.col("start") + i))
+    alike = lambda i: F.coalesce((F.get("codes", i) == NAME) | (F.get("codes", i) == told(i)), F.get("codes", i).isNull())
     pairs = F.filter(
         F.transform("codes", lambda c, i: F.when(
-            _is_slot(c) & (F.try_element_at("doc_codes", F.greatest(F.col("start") + i, F.lit(0)) + 1) == c) & (F.col("start") + i >= 0),
+            _is_slot(c) & ((told(i) == c) | (c == NAME) & told(i).isNotNull() & alike(i - 1) & alike(i + 1)),
             F.struct(F.get("words", i).alias("asked"), F.get("doc_words", F.col("start") + i).alias("told")))),
         lambda p: p.isNotNull())
     compared = (docs.join(passages.select("doc_id").distinct(), "doc_id", "left_semi")
-                .select("doc_id", words(F.col("text")).alias("doc_words"), template(F.col("text")).alias("doc_codes"))
+                .select("doc_id", words(F.col("text")).alias("doc_words"))
+                .withColumn("doc_codes", template(F.col("doc_words")))
                 .join(passages, "doc_id").join(questions, "item_id")
                 .select("doc_id", "item_id", F.array_distinct(pairs).alias("pairs"),
-                        (F.size(F.array_intersect("hashes", _windows(there))) / F.size("hashes")).alias("similarity")))
+                        (F.size(F.array_intersect("hashes", windows)) / F.size("hashes")).alias("similarity")))
     agree = ((F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.told")) == F.size("pairs")))
     return (compared.where((F.col("similarity") >= SIMILARITY - 1e-9) & agree)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))

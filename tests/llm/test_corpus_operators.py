@@ -208,11 +208,19 @@ def test_contaminated_documents(spark):
     benchmark = spark.createDataFrame([(1, question), (2, "too short"), (3, None), (4, question)], "item_id int, text string")
     other = question.replace("3", "7").replace("Tom", "Jim").replace("Mary", "Anna").replace("days", "weeks")
     docs = table(spark, ["Intro here. " + other + " The end.", other.replace("7", "8", 1), prose(1), "", None, (None, question), question.lower()])
-    assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, benchmark).where("doc_id < 7").collect()] == [(1, 1)]
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, benchmark).orderBy("doc_id").collect()] == [(1, 1), (7, 1)]
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and 1 not in [r["doc_id"] for r in kept.collect()]
 
 
+def test_contaminated_whatever_the_case_of_names(spark):
+    question = "Natalia sold 48 clips to Ben in April. Natalia then sold half as many clips to Omar, so how many clips did she sell?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id int, text string")
+    other = question.replace("Natalia", "Ines").replace("Ben", "Leo").replace("Omar", "Kim")
+    docs = table(spark, [question.upper(), other, other.lower(), "Well, " + other.replace(". Ines", ". Kim")])
+    assert sorted(r["doc_id"] for r in decontamination.contaminated(docs, benchmark).collect()) == [1, 2, 3]
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, 20), "en" if i % 4 else "de", "big" if i % 3 else None) for i in range(6000)],
                                  "doc_id long, text string, lang string, source string")
