@@ -6,7 +6,7 @@ place in the sentence.  Every window of five template words of every document is
 looked up among the benchmark's windows.  Where one is found, the passage around it is
 compared with the whole question: four fifths of the question's windows must be there, and
 the slots must agree.  That is, wherever the question repeats a value the passage repeats
-one too, and different values stay different.
+one too.
 
 Everything runs as DataFrame expressions.  Not all of a question's windows need looking up:
 a passage with four fifths of them has at least one of any fifth and one more, so the rarest
@@ -158,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .join(passages, "doc_id").join(questions, "item_id")
                 .select("doc_id", "item_id", F.array_distinct(pairs).alias("pairs"),
                         (F.size(F.array_intersect("hashes", windows)) / F.size("hashes")).alias("similarity")))
-    agree = ((F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.told")) == F.size("pairs")))
+    agree = F.size(F.array_distinct("pairs.asked")) == F.size("pairs")
     return (compared.where((F.col("similarity") >= SIMILARITY - 1e-9) & agree)
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 

@@ -221,6 +221,13 @@ def test_contaminated_whatever_the_case_of_names(spark):
     assert sorted(r["doc_id"] for r in decontamination.contaminated(docs, benchmark).collect()) == [1, 2, 3]
 
 
+def test_contaminated_with_equal_new_values(spark):
+    question = "A teacher buys 3 pens and 5 cups for the class, so how much change does the shop give back?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id int, text string")
+    docs = table(spark, [question.replace("3", "4").replace("5", "4")])
+    assert [r["doc_id"] for r in decontamination.contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, 20), "en" if i % 4 else "de", "big" if i % 3 else None) for i in range(6000)],
                                  "doc_id long, text string, lang string, source string")
