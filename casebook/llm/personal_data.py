@@ -44,8 +44,9 @@ _WORDS = re.compile(
     rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w)\s+at\s+(?=[\w-]+{_DOT}[\w-]))|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<plus>\bplus\s+(?=\w))|\b(?P<digit>{'|'.join(SPELLED)})\b", re.IGNORECASE)
 # A disguised text holds one of these words or brackets, or a character beyond Latin letters.
-# "Un" and "uno" alone are articles.
-_SIGNS = {"dot", *SPELLED} - {"un", "uno"}
+# "Un" and "uno" are articles unless they stand beside another digit.
+_SIGNS = {"dot", "plus", *SPELLED} - {"un", "uno"}
+_ONES = re.compile(r"[0-9+][ ().-]*uno?\b|\buno?[ ().-]+(?:[0-9]|uno?\b)", re.IGNORECASE)
 _BRACKETS = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
 _FOREIGN = re.compile("[^\\x00-\u00ac\u00ae-\u024f]")
@@ -127,7 +128,7 @@ class Undisguised:
 
 
 def _may_be_disguised(text: str) -> bool:
-    if not _SIGNS.isdisjoint(_WORD.findall(text.lower())) or _BRACKETS.search(text):
+    if not _SIGNS.isdisjoint(_WORD.findall(text.lower())) or _BRACKETS.search(text) or _ONES.search(text):
         return True
     try:
         text.encode("latin-1")  # much faster than a search, and enough for most texts

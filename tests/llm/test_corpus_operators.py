@@ -122,6 +122,13 @@ def test_token_counts_match_the_library():
     ("jo (at) example [dot] com", [("email", "jo (at) example [dot] com", True)]),
     ("ｊｏ＠ｅ．ｃｏｍ", [("email", "ｊｏ＠ｅ．ｃｏｍ", True)]),
     ("plus one five five five zero one zero nine nine nine nine", [("phone", "plus one five five five zero one zero nine nine nine nine", True)]),
+    ("call plus 49 30 12345678", [("phone", "plus 49 30 12345678", True)]),
+    ("llame +34 uno 2345 6789", [("phone", "+34 uno 2345 6789", True)]),
+    ("10.0.0.un", [("ip", "10.0.0.un", True)]),
+    ("jo (@) example.com", [("email", "jo (@) example.com", True)]),
+    ("jo@example (.) com", [("email", "jo@example (.) com", True)]),
+    ("j\u00ado\u00ad@\u00adexample.com", [("email", "j\u00ado\u00ad@\u00adexample.com", True)]),
+    *((f"+49 {word} 30 1234567", [("phone", f"+49 {word} 30 1234567", True)]) for word in ("eight", "ocho", "huit", "acht", "fünf")),
     ("We met at one dot, at example.com.", []), ("", []), (None, []),
 ])
 def test_personal_data(text, finds):
