@@ -37,8 +37,8 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 # Bytes of text that a task works on at a time, and phrases it gathers before it passes them on.
 SLICE_BYTES = 1 << 20
 GATHERED = 2_000_000
-# Survivors are recognised by a bit table with this many bits for each, within these limits.
-# A full table lets more phrases into the exact count and changes no result.
+# Survivors are recognised by a Bloom filter with this many bits for each, within these powers of
+# two.  A full filter lets more phrases into the exact count and changes no result.
 BITS_EACH, LEAST_BITS, MOST_BITS = 64, 20, 28
 
 
@@ -139,22 +139,26 @@ class Summary:
         return keys[counts + self.lost >= least]
 
 
-def _bit_table(found: DataFrame) -> tuple[int, np.ndarray]:
-    """How far to shift a hash to get its bit, and the table with the bits of all ``found``."""
+def _filter(found: DataFrame) -> tuple[int, np.ndarray]:
+    """A Bloom filter of all hashes ``found``, as the logarithm of its size and its bits.  A hash
+    has two of them, named by its first and by its last bits."""
     bits = min(max((found.count() * BITS_EACH).bit_length(), LEAST_BITS), MOST_BITS)
-    place = F.shiftrightunsigned("hash", 64 - bits) + 1
-    rows = (found.groupBy(F.bitmap_bucket_number(place).alias("block"))
+    places = F.array(F.shiftrightunsigned("hash", 64 - bits), F.col("hash").bitwiseAND(F.lit((1 << bits) - 1)))
+    place = F.col("place") + 1
+    rows = (found.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("block"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     table = np.zeros((1 << bits) // 8, np.uint8)
     for r in rows:
         table[(r["block"] - 1) * 4096:r["block"] * 4096] = np.frombuffer(r["bits"], np.uint8)
-    return 64 - bits, table
+    return bits, table
 
 
-def _tester(shift: int, table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+def _tester(bits: int, table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    def marked(place: np.ndarray) -> np.ndarray:
+        return table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+
     def known(keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(shift)
-        return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return (marked(keys >> np.uint64(64 - bits)) & marked(keys & np.uint64((1 << bits) - 1))).astype(bool)
 
     return known
 
@@ -163,7 +167,7 @@ def _frequent_hashes(docs: DataFrame, lengths: range, least: int, pairs: DataFra
     """Hashes of all phrases of these lengths that occur ``least`` times, and of few others."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = None if pairs is None else spark.sparkContext.broadcast(_bit_table(pairs))
+    known = None if pairs is None else spark.sparkContext.broadcast(_filter(pairs))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = known and _tester(*known.value)
@@ -234,7 +238,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     found = _frequent_hashes(docs, range(1, min(2, longest) + 1), least, None)
     if longest > 2:
         found = found.union(_frequent_hashes(docs, range(3, longest + 1), least, found))
-    known = docs.sparkSession.sparkContext.broadcast(_bit_table(found))
+    known = docs.sparkSession.sparkContext.broadcast(_filter(found))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = _tester(*known.value)
@@ -251,7 +255,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
         for phrases, names, code in _slices(batches):
             for lang, n in enumerate(np.bincount(code[phrases.text], minlength=len(names))):
                 total[names[lang]] = total.get(names[lang], 0) + int(n)
-            for n, keys, first in phrases.of(range(1, longest + 1)):
+            for n, keys, first in phrases.of(range(1, longest + 1), test):
                 hit = np.flatnonzero(test(keys))
                 keys, at, counts = np.unique(keys[hit], return_index=True, return_counts=True)
                 at = first[hit[at]]
