@@ -42,6 +42,11 @@ GATHERED = 2_000_000
 BITS_EACH, LEAST_BITS, MOST_BITS = 64, 20, 28
 
 
+# Columns of counted phrases: how they are gathered, and their type.
+COUNTED = {"lang": (pa.string(), pa.string()), "words": (pa.int32(), pa.int32()), "phrase": (pa.binary(), pa.string()),
+           "a": (pa.int64(), pa.int64())}
+
+
 class Phrases:
     """Words of a slice of texts, and the hashes of all phrases in them."""
 
@@ -96,6 +101,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, list[s
                    names, code[first:last])
 
 
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash; hashes in order have their buckets in order."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
 def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their summed counts."""
     order = np.argsort(keys)
@@ -174,7 +184,7 @@ def _frequent_hashes(docs: DataFrame, lengths: range, least: int, pairs: DataFra
 
         def dealt(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             """One row for each bucket.  Keys are in order, so a bucket's lie side by side."""
-            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            bucket = _bucket(keys, buckets)
             first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
             ends = np.append(first[1:], len(keys))
             counts = counts.astype(np.uint32)
@@ -239,6 +249,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     if longest > 2:
         found = found.union(_frequent_hashes(docs, range(3, longest + 1), least, found))
     known = docs.sparkSession.sparkContext.broadcast(_filter(found))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = _tester(*known.value)
@@ -246,11 +257,18 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
         seen: dict[int, list] = {}
 
         def counted() -> pa.RecordBatch:
+            """One row for each bucket that any of the phrases fall into."""
+            keys = np.array([*seen, *[0] * len(total)], np.uint64)
             rows = [*seen.values(), *([lang, 0, b"", n] for lang, n in total.items())]
-            lang, words, phrase, a = zip(*rows) if rows else ((),) * 4
-            return pa.record_batch([pa.array(lang, pa.string()), pa.array(words, pa.int32()),
-                                    pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(a, pa.int64())],
-                                   ["lang", "words", "phrase", "a"])
+            bucket = _bucket(keys, buckets)
+            order = np.argsort(bucket, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)) if rows else np.zeros(0, np.int64)
+            offsets = pa.array(np.append(first, len(rows)), pa.int32())
+            values = zip(*(rows[i] for i in order)) if rows else ((),) * 4
+            return pa.record_batch(
+                [pa.array(bucket[order][first])]
+                + [pa.ListArray.from_arrays(offsets, pa.array(v, kind).cast(to)) for v, (kind, to) in zip(values, COUNTED.values())],
+                ["bucket", *COUNTED])
 
         for phrases, names, code in _slices(batches):
             for lang, n in enumerate(np.bincount(code[phrases.text], minlength=len(names))):
@@ -265,13 +283,30 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
                     else:
                         phrase = phrases.data[phrases.starts[i]:phrases.ends[i + n - 1]].tobytes()
                         seen[key] = [names[code[phrases.text[i]]], n, b" ".join(phrase.split()), c]
-            if len(seen) > GATHERED // 10:
+            if len(seen) > GATHERED // 5:
                 yield counted()
                 total, seen = {}, {}
         yield counted()
 
-    return (docs.mapInArrow(count, "lang string, words int, phrase string, a long")
-            .groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("words") == 0)))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting, held = [], 0, 0
+
+        def summed() -> pa.Table:
+            whole = pa.concat_tables(parts).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("a", "sum")])
+            return whole.rename_columns({"a_sum": "a"}).select(list(COUNTED))
+
+        for batch in batches:
+            parts.append(pa.table({c: batch.column(c).flatten() for c in COUNTED}))
+            waiting += len(parts[-1])
+            if waiting > max(held, GATHERED // 5):
+                parts = [summed()]
+                waiting, held = 0, len(parts[0])
+        if parts:
+            yield from summed().combine_chunks().to_batches()
+
+    lists = "bucket int, lang array<string>, words array<int>, phrase array<string>, a array<long>"
+    return (docs.mapInArrow(count, lists).repartition("bucket").mapInArrow(add_up, "lang string, words int, phrase string, a long")
+            .where((F.col("a") >= least) | (F.col("words") == 0)))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP) -> DataFrame:
