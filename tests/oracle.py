@@ -14,7 +14,7 @@ import duckdb
 # DuckDB result types and the Spark types they stand for.
 SPARK_TYPE = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
-    "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "DECIMAL(18,2)": "decimal(18,2)",
+    "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "DECIMAL(18,2)": "decimal(18,2)", "DECIMAL(5,2)": "decimal(5,2)",
 }
 
 
