@@ -29,3 +29,11 @@ def remembered(name: str) -> dict:
     """
     memory = sys.modules.setdefault("_casebook_worker_memory", ModuleType("_casebook_worker_memory"))
     return memory.__dict__.setdefault(name, {})
+
+
+def forget() -> None:
+    """Empty all that this worker process remembers.  An operator that needs the room calls it as
+    its task begins, since the process may have worked for another operator before."""
+    for value in vars(sys.modules.get("_casebook_worker_memory", ModuleType("empty"))).values():
+        if isinstance(value, dict):
+            value.clear()

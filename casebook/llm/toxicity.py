@@ -21,11 +21,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.storage import stored
+from casebook.llm.storage import forget, stored
 
 # The model is fitted on at most this many labelled documents, those with the smallest id
 # hashes.
@@ -41,6 +42,8 @@ THRESHOLD = 0.5
 
 WORD = re.compile(r"\w+")
 RESULT = "score double, passages array<struct<start: int, end: int, score: double>>"
+RESULT_IN_ARROW = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct(
+    [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
 
 
 def lowered(text: str | None) -> str:
@@ -207,10 +210,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """``score`` (probability that the text is toxic) and its toxic ``passages`` (``start``,
     ``end`` in characters, end exclusive, and evidence).  NULL and empty texts have none."""
 
-    @F.pandas_udf(RESULT)
-    def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([model.judge(t) for t in texts], columns=["score", "passages"])
+    @F.arrow_udf(RESULT)
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
+        for texts in batches:  # one text at a time, since a batch may hold many megabytes
+            yield pa.array((model.judge(t.as_py()) for t in texts), RESULT_IN_ARROW)
 
     return of_batches(text)
 
