@@ -5,7 +5,8 @@ centroids index the whole table.  Every vector goes to the list of its nearest c
 to others that are almost as near, so neighbours across a border still meet.  A query visits
 the lists that are not much farther than the nearest.  How much is measured for each table:
 some of the queries are compared with all vectors, and the reach grows until they find
-nearly all of their true neighbours.  Within a list scores are exact.
+nearly all of their true neighbours.  Within a list scores are exact.  The nearest lists are searched
+first; the others pass on only what is as near as the last neighbour found there.
 
 Inner products are turned into distances by one more component that gives all stored
 vectors the same length.
@@ -33,6 +34,8 @@ COPY_RATIO, MOST_COPIES = 1.05, 4
 # so many queries find this part of their true neighbours.
 VISIT_RATIO = 1.08
 MEASURED_QUERIES, RECALL = 300, 0.98
+# So many lists are searched first.
+FIRST_LISTS = 2
 # Longer lists, as of equal vectors, are searched in parts of this size.
 PART_ROWS = 20_000
 
@@ -161,8 +164,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at:at + 2000]
-                row, lists = np.nonzero(index.remoteness(np.array(part["vector"].tolist())) <= reach)
-                yield part.iloc[row].assign(list=lists)
+                remoteness = index.remoteness(np.array(part["vector"].tolist()))
+                row, lists = np.nonzero(remoteness <= reach)
+                first = remoteness.argsort(1).argsort(1)[row, lists] < FIRST_LISTS
+                yield part.iloc[row].assign(list=lists, first=first)
 
     columns = "vec_id long, vector array<double>, list long"
     posted = stored(rows.mapInPandas(post, columns), "posting-lists")
@@ -170,23 +175,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     reach = _visit_ratio(index, rows, posted, asked, count)
     parts = stored(posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")), "list-parts")
     posted = posted.join(F.broadcast(parts), "list").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).drop("parts")
-    visits = (asked.mapInPandas(visit, columns).join(F.broadcast(parts), "list")
+    visits = (asked.mapInPandas(visit, f"{columns}, first boolean").join(F.broadcast(parts), "list")
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"))
 
     def search(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(lists) and len(asked):
             ids, stored_vectors = lists["vec_id"].to_numpy(), np.array(lists["vector"].tolist())
-            for query_id, query in zip(asked["vec_id"], asked["vector"]):
+            for query_id, query, least in zip(asked["vec_id"], asked["vector"], asked["least"]):
                 near, scores = _best(np.asarray(query), ids, stored_vectors, count + 1)
-                found += [(query_id, i, s) for i, s in zip(near, scores) if i != query_id]
+                found += [(query_id, i, s) for i, s in zip(near, scores) if i != query_id and s >= least]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    found = posted.groupBy("list", "part").cogroup(visits.groupBy("list", "part")).applyInPandas(search, schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("query_id", "rank", "vec_id", "score"))
+    def searched(visits: DataFrame) -> DataFrame:
+        return posted.groupBy("list", "part").cogroup(visits.groupBy("list", "part")).applyInPandas(search, schema)
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count))
+
+    anything = F.lit(float("-inf"))
+    first = stored(best(searched(visits.where("first").withColumn("least", anything))), "first-neighbours")
+    last = first.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").alias("last"))
+    rest = visits.where("NOT first").join(last, "vec_id", "left").withColumn("least", F.coalesce("last", anything)).drop("last")
+    return best(first.drop("rank").unionByName(searched(rest))).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_job(spark: SparkSession, folder: str) -> DataFrame:
