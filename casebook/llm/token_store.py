@@ -42,9 +42,9 @@ LEVEL = 3
 DICTIONARY_DOCUMENTS = 500
 DICTIONARY_BYTES = 1 << 16
 # Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Words without case and punctuation that a worker process remembers likewise.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 BLOCKS = ("part int, block int, first_id long, last_id long, tokens_before long, dictionary string, "
           "doc_ids array<long>, n_tokens array<long>, offsets array<long>, payload binary")
