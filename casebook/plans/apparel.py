@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arith import int_div, pct
@@ -168,9 +168,10 @@ def basket_discount(lines: DataFrame) -> DataFrame:
 def member_split(lines: DataFrame) -> DataFrame:
     per = lines.groupBy("member").agg(F.count("txn_id").alias("trans_num"),
                                       F.count_distinct("txn_id").alias("baskets"))
-    out = share_of_total(per, "trans_num", name="trans_pct", integer=False)
-    out = share_of_total(out, "baskets", name="basket_pct", integer=False)
-    return out.select("member", "trans_num", "trans_pct", "baskets", "basket_pct")
+    # One row per flag, so a window over all of them is small and the lines are read once.
+    everyone = Window.partitionBy()
+    return per.select("member", "trans_num", pct("trans_num", F.sum("trans_num").over(everyone)).alias("trans_pct"),
+                      "baskets", pct("baskets", F.sum("baskets").over(everyone)).alias("basket_pct"))
 
 
 def member_revenue(lines: DataFrame) -> DataFrame:

@@ -98,14 +98,12 @@ def vaccination_rows(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """
     c = cases.select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
-    joined = c.join(v, ["location", "date"], "inner")
-    # Doses per location and day first, so the running window sees at most one row per
-    # day of a location however many report rows matched; then back onto every pair.
-    daily = joined.groupBy("location", "date").agg(F.sum("new_vaccinations").alias("__day"))
-    daily = running_total(daily, ["location"], ["date"], "__day", "rolling_people_vaccinated", frame="rows")
-    out = joined.join(daily.drop("__day"), ["location", "date"], "inner")
-    return out.select("continent", "location", "date", "population", "new_vaccinations",
-                      "rolling_people_vaccinated")
+    # A location has a few rows for each day of the calendar, so one window over its joined
+    # rows stays small, and the reports are joined once.
+    joined = running_total(c.join(v, ["location", "date"], "inner"), ["location"], ["date"], "new_vaccinations",
+                           "rolling_people_vaccinated", frame="range")
+    return joined.select("continent", "location", "date", "population", "new_vaccinations",
+                         "rolling_people_vaccinated")
 
 
 def with_vaccinated_pct(rows: DataFrame) -> DataFrame:

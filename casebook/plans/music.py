@@ -99,12 +99,11 @@ def top_artist_spend(invoices: DataFrame, lines: DataFrame, tracks: DataFrame, c
 def genre_by_country(invoices: DataFrame, lines: DataFrame, tracks: DataFrame, customers: DataFrame) -> DataFrame:
     """The most purchased genre (by invoice lines) per customer country; ties to the
     lowest genre id."""
-    per_invoice_genre = (lines.join(tracks.select("track_id", "genre_id", "genre"), "track_id", "inner")
-                              .groupBy("invoice_id", "genre_id", "genre").agg(F.count(F.lit(1)).alias("n")))
-    per_customer = (per_invoice_genre.join(invoices.select("invoice_id", "customer_id"), "invoice_id", "inner")
-                                     .groupBy("customer_id", "genre_id", "genre").agg(F.sum("n").alias("n")))
-    per_country = (per_customer.join(customers.select("customer_id", "country"), "customer_id", "inner")
-                               .groupBy("country", "genre_id", "genre").agg(F.sum("n").alias("purchases")))
+    # Invoices get their country first, so the lines are grouped once, to few rows.
+    countries = invoices.select("invoice_id", "customer_id").join(customers.select("customer_id", "country"), "customer_id", "inner")
+    per_country = (lines.join(countries.select("invoice_id", "country"), "invoice_id", "inner")
+                        .join(tracks.select("track_id", "genre_id", "genre"), "track_id", "inner")
+                        .groupBy("country", "genre_id", "genre").agg(F.count(F.lit(1)).alias("purchases")))
     best = first_per_group(per_country, ["country"], [F.col("purchases").desc(), F.col("genre_id").asc_nulls_last()],
                            rank_name="ranking")
     return best.select("purchases", "country", F.col("genre").alias("name"), "genre_id", "ranking")
