@@ -3,17 +3,19 @@
 A rolling gear hash over the last 16 bytes decides where a chunk ends, so the same passage
 falls into the same chunks wherever it stands, and an insertion changes only the chunks it
 touches.  Chunks are compared by digest.  The first place of each stays; in all other places
-neighbouring repeated chunks form a passage.
+neighbouring repeated chunks form a passage.  A repeat hardly ever begins and ends with a chunk,
+so each passage then grows at both ends for as long as the text there agrees with its first place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.storage import stored
@@ -22,9 +24,11 @@ from casebook.llm.storage import stored
 # not before LEAST bytes and at the latest after MOST.
 BOUNDARY_BITS = np.uint32(0x1F << 11)
 LEAST_BYTES, MOST_BYTES = 16, 1024
-# Shorter repeats are phrases rather than passages.  The chunks that lie wholly within a
-# repeated passage miss some words at either end.
+# Shorter repeats are phrases rather than passages.
 LEAST_WORDS = 20
+# Characters by which a passage can grow at either end.  Text that goes on for longer without
+# a common chunk is rare: one chunk in a thousand has this length.
+REACH = 256
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 
 
@@ -71,12 +75,61 @@ def chunks(docs: DataFrame) -> DataFrame:
             .mapInPandas(cut, "doc_id long, start int, end int, words int, digest long"))
 
 
+def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Text beside each of ``places`` (``doc_id, place, backward``): what follows the place, or what
+    precedes it, read backward.  Adds it as ``beside``."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+                for at in range(0, len(wanted), 10_000):
+                    part = [(p["place"], p["backward"]) for p in wanted[at:at + 10_000]]
+                    beside = [text[max(0, place - REACH):place][::-1] if backward else text[place:place + REACH] for place, backward in part]
+                    yield pd.DataFrame(part, columns=["place", "backward"]).assign(doc_id=doc_id, beside=beside)
+
+    wanted = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "backward")).alias("wanted"))
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Rows that share an id give several texts for a place, of which one is taken.
+    return (texts.join(wanted, "doc_id").mapInPandas(cut, "place int, backward boolean, doc_id long, beside string")
+            .groupBy("doc_id", "place", "backward").agg(F.min("beside").alias("beside")))
+
+
+def _agreement(a: Column, b: Column) -> Column:
+    """How far two texts agree from their beginning: ``length`` in characters, and ``words`` by blanks."""
+
+    @F.pandas_udf("length int, words int")
+    def agreement(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        same = [commonprefix(pair) for pair in zip(a, b)]
+        return pd.DataFrame({"length": [len(s) for s in same], "words": [s.count(" ") + s.count("\n") for s in same]}, dtype=np.int32)
+
+    return agreement(a, b)
+
+
+def _grown(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Move both ends of each passage to where its text and that of its first place part."""
+    edges = passages.select("doc_id", "passage", F.expr("""inline(array(
+        named_struct('place', start, 'backward', true, 'other_id', first.doc_id, 'other_place', first.start),
+        named_struct('place', end, 'backward', false, 'other_id', last.doc_id, 'other_place', last.end)))"""))
+    others = edges.select(F.col("other_id").alias("doc_id"), F.col("other_place").alias("place"), "backward")
+    beside = stored(surroundings(docs, edges.select("doc_id", "place", "backward").union(others)), "surroundings")
+    other = beside.toDF("other_id", "other_place", "backward", "other_beside")
+    more = (edges.join(beside, ["doc_id", "place", "backward"]).join(other, ["other_id", "other_place", "backward"])
+            .select("doc_id", "passage", "backward", _agreement("beside", "other_beside").alias("more"))
+            .groupBy("doc_id", "passage").agg(F.sum("more.words").alias("more_words"), F.sum(F.expr("if(backward, more.length, 0)")).alias("before"),
+                                              F.sum(F.expr("if(backward, 0, more.length)")).alias("after")))
+    return passages.join(more, ["doc_id", "passage"]).select(
+        "doc_id", (F.col("start") - F.col("before")).cast("int").alias("start"), (F.col("end") + F.col("after")).cast("int").alias("end"),
+        (F.col("words") + F.col("more_words")).cast("int").alias("words"), F.col("first.doc_id").alias("first_doc_id"),
+        (F.col("first.start") - F.col("before")).cast("int").alias("first_start"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that stand elsewhere before, by ``doc_id`` and place.
 
-    Returns ``doc_id, start, end, words`` and ``first_doc_id, first_start``, where the passage's first
-    chunk stands first.  Removing all returned passages leaves one copy of each.  Rows without
-    an id, NULL and empty texts have none.
+    Returns ``doc_id, start, end, words`` and ``first_doc_id, first_start``, where the passage's
+    beginning stands first.  The passages of a document don't overlap.  Removing all of them leaves
+    one copy of each.  Texts of any length are compared whole.  Rows without an id, NULL and empty
+    texts have no passages; rows that share an id count as one document.
     """
     pieces = stored(chunks(docs), "chunks")
     first = (pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
@@ -85,10 +138,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
     joined = (repeats.withColumn("opens", F.when(F.lag("end").over(by_place) >= F.col("start"), 0).otherwise(1))
               .withColumn("passage", F.sum("opens").over(by_place)))
-    return (joined.groupBy("doc_id", "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").cast("int").alias("words"), F.min_by("first", "start").alias("first"))
-            .where(F.col("words") >= least_words)
-            .select("doc_id", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
+    last = F.struct(F.col("first.doc_id").alias("doc_id"), (F.col("first.start") + F.col("end") - F.col("start")).alias("end"))
+    passages = stored(joined.groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+        F.min_by("first", "start").alias("first"), F.max_by(last, "start").alias("last")), "passages")
+    # Where two passages grew into each other, the later one begins at the end of the earlier.
+    taken = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (_grown(docs, passages).where(F.col("words") >= least_words)
+            .withColumn("cut", F.greatest(F.lit(0), F.coalesce(taken, F.lit(0)) - F.col("start"))).where("start + cut < end")
+            .select("doc_id", (F.col("start") + F.col("cut")).alias("start"), "end", "words", "first_doc_id",
+                    (F.col("first_start") + F.col("cut")).alias("first_start")))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,9 +139,34 @@ def test_repeated_passages(spark, odd):
     shared = prose(77, 70)
     docs = table(spark, [(10, prose(11) + " " + shared), (11, prose(12, 33) + " " + shared + " " + prose(13)), (12, prose(14)), (None, shared), (13, None)])
     (found,) = repeated_passages.repeated_passages(docs).collect()
-    text = docs.where("doc_id = 11").first()["text"]
+    first, text = (docs.where(f"doc_id = {i}").first()["text"] for i in (10, 11))
     assert (found["doc_id"], found["first_doc_id"]) == (11, 10)
-    assert text[found["start"]:found["end"]] in shared and found["words"] >= 40
+    passage = text[found["start"]:found["end"]]
+    assert passage == ". " + shared and first[found["first_start"]:].startswith(passage) and found["words"] == 70
+
+
+def test_short_repeats_are_found_to_their_ends(spark):
+    """Each text is made up of words of its own but for one passage, which stands in two texts."""
+    draw, texts, shared = random.Random(4), [], {}
+    own = lambda k: " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 8))) for _ in range(k))
+    for n in range(300):
+        passage = own(20 + n % 31)
+        for doc_id in (2 * n, 2 * n + 1):
+            texts.append((doc_id, f"{own(40)} {passage} {own(40)}"))
+        shared[2 * n + 1] = passage
+    docs, found = dict(texts), {}
+    for r in repeated_passages.repeated_passages(table(spark, texts)).collect():
+        assert r["first_doc_id"] == r["doc_id"] - 1
+        found[r["doc_id"]] = docs[r["doc_id"]][r["start"]:r["end"]]
+        assert docs[r["first_doc_id"]][r["first_start"]:].startswith(found[r["doc_id"]])
+    assert all(shared[i] in text for i, text in found.items())
+    assert len(found) >= 0.9 * len(shared)
+
+
+def test_repeated_passages_of_odd_rows(spark, odd):
+    found = {(r["doc_id"], r["first_doc_id"]): r for r in repeated_passages.repeated_passages(odd).collect()}
+    assert (found[2, 1]["start"], found[2, 1]["end"]) == (0, len(prose(1)))  # a whole copy
+    assert (9, 9) in found  # a text that repeats itself
 
 
 def test_fuzzy_lines(spark):
