@@ -80,14 +80,19 @@ def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
     precedes it, read backward.  Adds it as ``beside``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, rows = ["place", "backward", "doc_id", "beside"], []
         for batch in batches:
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-                for at in range(0, len(wanted), 10_000):
-                    part = [(p["place"], p["backward"]) for p in wanted[at:at + 10_000]]
-                    beside = [text[max(0, place - REACH):place][::-1] if backward else text[place:place + REACH] for place, backward in part]
-                    yield pd.DataFrame(part, columns=["place", "backward"]).assign(doc_id=doc_id, beside=beside)
-
-    wanted = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "backward")).alias("wanted"))
+                for code in wanted.tolist():
+                    place, backward = code >> 1, code & 1
+                    beside = text[max(0, place - REACH):place][::-1] if backward else text[place:place + REACH]
+                    rows.append((place, bool(backward), doc_id, beside))
+                    if len(rows) == 10_000:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        yield pd.DataFrame(rows, columns=columns)
+
+    wanted = places.distinct().groupBy("doc_id").agg(F.collect_list(F.expr("2L * place + int(backward)")).alias("wanted"))
     texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Rows that share an id give several texts for a place, of which one is taken.
     return (texts.join(wanted, "doc_id").mapInPandas(cut, "place int, backward boolean, doc_id long, beside string")
