@@ -178,14 +178,10 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return square_tiles(visits, "shard", "fingerprint", TILE_ROWS).groupBy("shard", "tile").applyInPandas(link, "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and group of every document: ``doc_id, fingerprint, component_id``.
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, fingerprint`` (``long``), ``root`` and ``component_id`` of every document.
 
-    ``fingerprint`` has 16 lower-case hex digits; ``component_id`` is the smallest
-    ``doc_id`` that links reach, the document's own included.  Texts that are NULL, empty
-    or without words have fingerprint zero and are linked like any others.  Rows without a
-    ``doc_id`` get a result too and connect others, but never name a group; a repeated row
-    gives a repeated result.
+    ``root`` tells groups apart even where texts that share an id give them the same name.
     """
     own = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                              fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
@@ -194,21 +190,40 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     member = distinct.join(groups, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     names = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = member.join(names, "root").select("fingerprint", "component_id")
-    return own.join(named, "fingerprint").select(
+    named = member.join(names, "root").select("fingerprint", "root", "component_id")
+    return own.join(named, "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
+
+
+def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Fingerprint and group of every document: ``doc_id, fingerprint, component_id``.
+
+    ``fingerprint`` has 16 lower-case hex digits; ``component_id`` is the smallest
+    ``doc_id`` that links reach, the document's own included.  Texts that are NULL, empty
+    or without words have fingerprint zero and are linked like any others.  Rows without a
+    ``doc_id`` get a result too and connect others, but never name a group; a repeated row
+    gives a repeated result.
+    """
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near copies of others: of each group the one with the smallest
-    ``doc_id`` stays, once.  Rows without a ``doc_id`` are kept as they are."""
-    groups = near_copy_groups(docs, shingle_words, max_bits)
+    ``doc_id`` stays, once.  Different texts that share an id are told apart.  Rows without a
+    ``doc_id`` are kept as they are."""
+    groups = _grouped(docs, shingle_words, max_bits)
     surplus = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
-    if ids.where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    shared = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    alone = docs.join(shared, "doc_id", "left_anti").join(surplus, "doc_id", "left_anti").select(docs.columns)
+    # Where rows share an id, it doesn't tell which of them to keep, but id and fingerprint do.
+    firsts = groups.where("doc_id = component_id").join(shared, "doc_id", "left_semi").select("doc_id", "fingerprint", "root").distinct()
+    rows = docs.join(shared, "doc_id", "left_semi").select(
+        F.struct(*docs.columns).alias("document"), "doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint"))
+    kept = (rows.join(firsts, ["doc_id", "fingerprint"]).groupBy("root")
+            .agg(F.min_by("document", F.coalesce("document.text", F.lit(""))).alias("document")))
+    return alone.union(kept.select("document.*"))
 
 
 def near_copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A token store is a folder with three Parquet tables:
 
-* ``dictionary``: one row, the zstandard dictionary shared by all documents and its hash;
+* ``dictionary``: one row, the zstandard dictionary shared by all documents, its hash, and the
+  ``width`` of an id in bytes;
 * ``blocks``: about a megabyte of documents a row, in ascending ``doc_id`` order.
   ``payload`` holds one zstandard frame per document, one after the other; ``offsets``
   says where each begins, ``doc_ids`` and ``n_tokens`` whose it is and how long.  Blocks
@@ -146,7 +147,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, *, by_wor
     sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS).toLocalIterator()
     dictionary = train_dictionary(serialize(row["text"]) for row in sample)
     key = hashlib.sha256(dictionary).hexdigest()
-    spark.createDataFrame([(key, dictionary)], "hash string, dictionary binary").write.parquet(f"{path}/dictionary")
+    spark.createDataFrame([(key, dictionary, int(serialize.width[-1]))], "hash string, dictionary binary, width int").write.parquet(f"{path}/dictionary")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         serialize = encoder(tokenizer_path, by_word, end_id)
@@ -191,17 +192,18 @@ def _frames(width: str, dictionary: bytes, doc_ids, counts, offsets, payload: by
         yield doc_id, np.frombuffer(decompressor.decompress(payload[begin:end]), width)
 
 
-def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
-    key, dictionary = spark.read.parquet(f"{path}/dictionary").first()
+def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes, str]:
+    """Hash and dictionary of a store, and the type of its ids."""
+    key, dictionary, width = spark.read.parquet(f"{path}/dictionary").select("hash", "dictionary", "width").first()
     if hashlib.sha256(dictionary).hexdigest() != key:
         raise ValueError(f"the dictionary of {path} is damaged")
-    return key, bytes(dictionary)
+    return key, bytes(dictionary), f"<u{width}"
 
 
-def read_documents(spark: SparkSession, path: str, doc_ids: list[int], width: str = "<u2") -> dict[int, list[int]]:
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> dict[int, list[int]]:
     """Ids of a few documents; only the blocks that can hold them are read, and of those
     only the documents' own frames are decompressed."""
-    dictionary = _dictionary(spark, path)[1]
+    _, dictionary, width = _dictionary(spark, path)
     near = F.lit(False)
     for i in doc_ids:
         near |= F.lit(i).between(F.col("first_id"), F.col("last_id"))
@@ -215,13 +217,13 @@ def read_documents(spark: SparkSession, path: str, doc_ids: list[int], width: st
     return found
 
 
-def token_index(spark: SparkSession, path: str, width: str = "<u2") -> DataFrame:
+def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole store back: ``doc_id, start, n_tokens, ids_crc32`` per document.
 
     ``start`` is the number of ids before the document; the checksum covers its ids as
     little-endian unsigned 32-bit integers.
     """
-    key, dictionary = _dictionary(spark, path)
+    key, dictionary, width = _dictionary(spark, path)
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

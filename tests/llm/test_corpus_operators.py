@@ -73,6 +73,25 @@ def test_fingerprint_links_across_shards(spark):
     assert all((r["a"] ^ r["b"]).bit_count() <= 3 for r in links)
 
 
+def test_near_copies_keep_every_text_under_a_shared_id(spark):
+    """Id 5 holds a copy of document 1, a text that document 7 repeats, and a text of its own."""
+    a, b, c = prose(21), prose(22), prose(23)
+    docs = table(spark, [(1, a), (5, a), (5, b), (5, b), (5, c), (7, b), (8, prose(24)), (None, a)])
+    kept = near_copies.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept.collect())) == sorted([(0, a), (1, a), (5, b), (5, c), (8, prose(24))])
+
+
+def test_token_store_of_a_large_vocabulary(spark, tmp_path):
+    words = Tokenizer(models.WordLevel({f"w{n}": n for n in range(70_000)}, unk_token="w0"))
+    words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    words.save(str(tmp_path / "words.json"))
+    store = str(tmp_path / "store")
+    token_store.write_token_store(table(spark, ["w69999 w3", None]), store, str(tmp_path / "words.json"))
+    assert token_store.read_documents(spark, store, [1, 2]) == {1: [69_999, 3, 2], 2: [2]}
+    assert [r["n_tokens"] for r in token_store.token_index(spark, store).orderBy("doc_id").collect()] == [3, 1]
+
+
 def test_token_store_round_trip(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
