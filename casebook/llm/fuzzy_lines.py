@@ -1,16 +1,17 @@
 """Lines that repeat exactly or nearly, within and across documents.
 
 Lines are compared in a plain form: lower case, digits as zeros, punctuation as spaces.
-Each distinct one gets a 64-bit SimHash of its words.  The hash is cut into five blocks; two
-hashes that differ in at most three bits agree on at least two blocks, so only lines that
-share a pair of blocks are compared.  Near hashes are verified by the edit similarity of the
-lines, and connected lines form a group of which the first occurrence stays.
+Each distinct one gets a SimHash of 64 bits, the majority vote of its words, and eight more
+blocks whose votes are weighted so steeply that three words decide each of them.  An edit
+changes bits all over a plain SimHash, but only those steep blocks whose deciding words it
+touches, so similar lines nearly always share a whole block.  Lines that do, and whose plain
+hashes are near, are verified by their edit similarity.  Connected lines form a group of which
+the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from casebook.llm.groups import connected_groups, square_tiles
 from casebook.llm.storage import stored
 
-MAX_BITS = 3
 SIMILARITY = 0.8
-BLOCKS = ((1 << 13) - 1, ((1 << 13) - 1) << 13, ((1 << 13) - 1) << 26, ((1 << 13) - 1) << 39, ((1 << 12) - 1) << 52)
-PAIRS = [a | b for a, b in combinations(BLOCKS, 2)]
+# Differing bits of the plain hashes up to which lines are verified.  Similar lines of 5 to 50 words
+# differ in 8 bits on average and in over 20 in less than 1% of cases; unrelated ones in about 32.
+MAX_BITS = 20
+BLOCKS, DECIDING = 8, 3
 # Rows that one task compares at a time, and words that it hashes at a time.
 TASK_ROWS = 200_000
 TILE_ROWS = 5_000
@@ -34,6 +36,7 @@ BLOCK_WORDS = 100_000
 _PLAIN = bytes(
     ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 or b == 10 else 32 for b in range(256))
 _LETTERS = np.array([0 if b in b" \n" else xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+_DRAWS = [[np.uint32(xxhash.xxh32_intdigest(b"%d %d" % (block, n)) | 1) for n in range(DECIDING)] for block in range(BLOCKS)]
 # Odd factors; they repeat in longer words.
 _PLACES = np.array([xxhash.xxh3_64_intdigest(b"%d" % place) | 1 for place in range(1024)], np.uint64)
 
@@ -57,32 +60,50 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(31)
 
 
-def _simhashes(lines: list[bytes]) -> np.ndarray:
-    """SimHash of each line, none of them blank: every bit is the majority vote of its words.
+def _hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Plain SimHash and steep blocks (a row of them) of each line, none of them blank.
 
-    Words of up to three letters vote only where there are no others.  They are much the same
-    in all long lines, and would make those look alike.
+    In the plain hash, words of up to three letters vote only where there are no others.  They
+    are much the same in all long lines, and would make those look alike.
     """
     data = np.frombuffer(b"\n".join(lines), np.uint8)
     blanks = np.flatnonzero((data == 32) | (data == 10))
     starts = np.concatenate(([0], blanks + 1))
     first = np.flatnonzero(np.concatenate(([True], data[blanks] == 10)))
-    long = np.append(blanks, len(data)) - starts > 3
+    letters, words = np.append(blanks, len(data)) - starts, _word_hashes(data, starts)
+    long = letters > 3
     votes = long | ~np.repeat(np.logical_or.reduceat(long, first), np.diff(first, append=len(starts)))
     lengths = np.add.reduceat(votes, first, dtype=np.int64)
     # Eight counters of a byte each are added at a time, for up to 255 words.
     parts = -(-lengths // 255)
     ends = np.cumsum(parts)
     within = np.arange(ends[-1]) - np.repeat(ends - parts, parts)
-    bits = np.unpackbits(_word_hashes(data, starts)[votes].view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
+    bits = np.unpackbits(words[votes].view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
     sums = np.add.reduceat(bits, np.repeat(np.cumsum(lengths) - lengths, parts) + 255 * within).view(np.uint8)
     sums = np.add.reduceat(sums, ends - parts, 0, np.int64)
-    return np.packbits(sums * 2 > lengths[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    return np.packbits(sums * 2 > lengths[:, None], axis=1, bitorder="little").view("<u8")[:, 0], _steep_blocks(words, letters, first)
+
+
+def _steep_blocks(words: np.ndarray, letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The blocks of each line.  ``first`` tells where its words begin.
+
+    For each deciding place every word draws a number, the same in all lines, and the least one
+    wins.  Longer words win more often: they are rarer, and an edit that keeps lines similar
+    touches few letters.
+    """
+    words, handicap = (words >> np.uint64(32)).astype(np.uint32), (letters ** -1.5).astype(np.float32)
+    found = np.zeros((len(first), BLOCKS), np.uint64)
+    for block, draws in enumerate(_DRAWS):
+        for draw in draws:
+            least = np.minimum.reduceat((words * draw).astype(np.float32) * handicap, first)
+            found[:, block] = (found[:, block] ^ least.view(np.uint32)) * np.uint64(0xBF58476D1CE4E5B9)
+            found[:, block] ^= found[:, block] >> np.uint64(31)
+    return found
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), ``line`` (digest of the plain form) and ``simhash`` of all lines
-    with words."""
+    """``doc_id, line_no`` (from 0), ``line`` (digest of the plain form), ``simhash`` and ``blocks`` of all
+    lines with words."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,15 +113,17 @@ def lines_of(docs: DataFrame) -> DataFrame:
                 if rows:
                     ids, numbers, lines = zip(*rows)
                     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
+                    simhashes, blocks = _hashes(lines)
                     yield pd.DataFrame({"doc_id": ids, "line_no": np.array(numbers, np.int32), "line": digests.view(np.int64),
-                                        "simhash": _simhashes(lines).view(np.int64)})
+                                        "simhash": simhashes.view(np.int64), "blocks": list(blocks.view(np.int64))})
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInPandas(split, "doc_id long, line_no int, line long, simhash long"))
+            .mapInPandas(split, "doc_id long, line_no int, line long, simhash long, blocks array<long>"))
 
 
-def edit_distance(a: bytes, b: bytes) -> int:
-    """Levenshtein distance; one column of the table at a time, held in the bits of a number."""
+def edit_distance(a: bytes, b: bytes, most: float = float("inf")) -> int:
+    """Levenshtein distance; one column of the table at a time, held in the bits of a number.
+    Ends early with a lower bound once that is above ``most``."""
     same = commonprefix((a, b))
     a, b = a[len(same):], b[len(same):]
     same = commonprefix((a[::-1], b[::-1]))
@@ -112,11 +135,13 @@ def edit_distance(a: bytes, b: bytes) -> int:
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << i
     up, down, distance = full, 0, len(a)
-    for c in b:
+    for left, c in zip(range(len(b) - 1, -1, -1), b):
         same = places.get(c, 0)
         level = (((same & up) + up) ^ up) | same | down
         grows, shrinks = down | ~(level | up) & full, up & level
         distance += bool(grows & top) - bool(shrinks & top)
+        if distance - left > most:
+            return distance - left
         grows, shrinks = (grows << 1 | 1) & full, shrinks << 1 & full
         up, down = shrinks | ~(same | down | grows) & full, grows & (same | down)
     return distance
@@ -126,34 +151,41 @@ def similar(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
     longest = max(len(a), len(b))
     if min(len(a), len(b)) < least * longest - 1e-9:
         return False
-    return edit_distance(a, b) <= (1 - least) * longest + 1e-9
+    most = (1 - least) * longest + 1e-9
+    return edit_distance(a, b, most) <= most
 
 
 def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of lines dealt by block pair, those that have a near hash in their pair's group."""
-    rows = rows.sort_values("pair", kind="stable")
-    pairs, hashes = rows["pair"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64)
-    starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1]))) if len(pairs) else np.array([], int)
-    ends, keep = np.append(starts[1:], len(pairs)), np.zeros(len(pairs), bool)
+    """The home lines of a tile that share a block with a visitor whose plain hash is near."""
+    rows = rows.sort_values("shared", kind="stable")
+    shared, hashes, lines = rows["shared"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["line"].to_numpy()
+    is_home, is_visitor = rows["is_home"].to_numpy(bool), rows["is_visitor"].to_numpy(bool)
+    starts = np.flatnonzero(np.concatenate(([True], shared[1:] != shared[:-1]))) if len(shared) else np.array([], int)
+    ends, keep = np.append(starts[1:], len(shared)), np.zeros(len(shared), bool)
     several = ends - starts > 1
     for start, end in zip(starts[several], ends[several]):
-        own = hashes[start:end]
-        for at in range(0, len(own), 500):
-            keep[start + at:min(start + at + 500, end)] = (np.bitwise_count(own[at:at + 500, None] ^ own) <= MAX_BITS).sum(1) > 1
-    return rows[keep][["number", "pair", "line", "simhash"]]
+        homes, visitors = (start + np.flatnonzero(side[start:end]) for side in (is_home, is_visitor))
+        for at in range(0, len(homes), 500):
+            own = homes[at:at + 500]
+            for to in range(0, len(visitors), TILE_ROWS):
+                others = visitors[to:to + TILE_ROWS]
+                near = np.bitwise_count(hashes[own, None] ^ hashes[others]) <= MAX_BITS
+                keep[own] |= (near & (lines[own, None] != lines[others])).any(1)
+    return rows[keep][["number", "shared", "line", "simhash"]]
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of all the groups that one task compares."""
-    found = [link for _, own in rows.groupby("pair") for link in _links_within(own)]
+    found = [link for _, own in rows.groupby("shared") for link in _links_within(own)]
     return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
 def _links_within(rows: pd.DataFrame) -> list[tuple[int, int]]:
     """Links between similar lines of a group.  Lines that are connected already aren't compared
-    again, nor are those that met in the group of an earlier pair of blocks."""
+    again, nor are those that share an earlier block and met there."""
     number = int(rows["number"].iloc[0])
     lines, hashes, texts = rows["line"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["text"].tolist()
+    earlier = np.stack(rows["blocks"].to_list())[:, :number]
     homes, visitors = np.flatnonzero(rows["is_home"].to_numpy(bool)), np.flatnonzero(rows["is_visitor"].to_numpy(bool))
     names = {line: n for n, line in enumerate(dict.fromkeys(lines.tolist()))}
     node = np.array([names[x] for x in lines.tolist()])
@@ -161,9 +193,7 @@ def _links_within(rows: pd.DataFrame) -> list[tuple[int, int]]:
     for i in homes:
         near = visitors[group[node[visitors]] != group[node[i]]]
         near = near[np.bitwise_count(hashes[near] ^ hashes[i]) <= MAX_BITS]
-        if len(near) and number:
-            differ = hashes[near] ^ hashes[i]
-            near = near[~np.any([differ & np.uint64(bits) == 0 for bits in PAIRS[:number]], axis=0)]
+        near = near[~(earlier[near] == earlier[i]).any(1)]
         while len(near):
             j, near = near[0], near[1:]
             if similar(texts[i], texts[j]):
@@ -181,13 +211,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     none.
     """
     lines = stored(lines_of(docs), "lines")
-    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("simhash").alias("simhash")),
-                      "distinct-lines")
-    blocks = F.array(*[F.struct(F.lit(n).alias("number"), F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(_signed(bits)))).alias("pair"))
-                       for n, bits in enumerate(PAIRS)])
-    tasks = max(1, 10 * distinct.count() // TASK_ROWS)
-    near = stored(distinct.select("line", "simhash", F.inline(blocks)).groupBy(F.expr(f"pmod(pair, {tasks})").alias("task"))
-                  .applyInPandas(_near_members, "number int, pair long, line long, simhash long"), "near-lines")
+    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "simhash", "blocks")).alias("least"))
+                      .select("line", F.struct("least.doc_id", "least.line_no").alias("first"), "least.simhash", "least.blocks"), "distinct-lines")
+    tasks = max(1, BLOCKS * distinct.count() // TASK_ROWS)
+    dealt = (distinct.select("line", "simhash", F.posexplode("blocks").alias("number", "block"))
+             .select("line", "simhash", "number", F.xxhash64("number", "block").alias("shared"), F.lit(True).alias("home"))
+             .withColumn("task", F.expr(f"pmod(shared, {tasks})")))
+    near = stored(square_tiles(dealt, "task", "line", 2 * TASK_ROWS).groupBy("task", "tile")
+                  .applyInPandas(_near_members, "number int, shared long, line long, simhash long").distinct(), "near-lines")
 
     wanted = (distinct.join(near.select("line").distinct(), "line").groupBy(F.col("first.doc_id").alias("doc_id"))
               .agg(F.collect_set("line").alias("lines")))
@@ -198,13 +229,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             for text, lines in zip(batch["text"], batch["lines"]):
                 own = {int(np.uint64(xxhash.xxh3_64_intdigest(line)).view(np.int64)): line for line in plain_lines(text) if line}
                 found |= {line: own[line] for line in lines if line in own}
-            yield pd.DataFrame({"line": np.array(list(found), np.int64), "text": list(found.values())})
+            blocks = _hashes(list(found.values()))[1] if found else np.zeros((0, BLOCKS), np.uint64)
+            yield pd.DataFrame({"line": np.array(list(found), np.int64), "text": list(found.values()), "blocks": list(blocks.view(np.int64))})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("text", "lines")
-    texts = stored(texts.mapInPandas(pick, "line long, text binary").dropDuplicates(["line"]), "line-texts")
-    compared = square_tiles(near.join(texts, "line").withColumn("home", F.lit(True)), "pair", "line", TILE_ROWS)
+    texts = stored(texts.mapInPandas(pick, "line long, text binary, blocks array<long>").dropDuplicates(["line"]), "line-texts")
+    compared = square_tiles(near.join(texts, "line").withColumn("home", F.lit(True)), "shared", "line", TILE_ROWS)
     tasks = 1 + near.count() // TILE_ROWS  # many small groups a task, or one tile of a large group
-    groups = connected_groups(compared.groupBy(F.expr(f"pmod(pair, {tasks})").alias("task"), "tile").applyInPandas(_links, "a long, b long"))
+    groups = connected_groups(compared.groupBy(F.expr(f"pmod(shared, {tasks})").alias("task"), "tile").applyInPandas(_links, "a long, b long"))
 
     member = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))
     kept = member.groupBy("root").agg(F.min("first").alias("kept"))
@@ -213,10 +245,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "line_no", F.col("kept.doc_id").alias("first_doc_id"), F.col("kept.line_no").alias("first_line_no")))
 
 
-def _signed(bits: int) -> int:
-    return bits - (1 << 64) if bits >> 63 else bits
-
-
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the documents that repeat an earlier line, exactly or nearly."""
     return repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))

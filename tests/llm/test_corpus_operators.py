@@ -197,10 +197,38 @@ def test_fuzzy_lines(spark):
     assert found == {(2, 0, 1, 0), (2, 1, 1, 0)}
 
 
+@pytest.mark.parametrize("words", [5, 10, 20, 50])
+def test_similar_lines_are_found(spark, words):
+    draw = random.Random(words)
+    vocabulary = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(5000)]
+    pairs = []
+    while len(pairs) < 200:
+        line = draw.choices(vocabulary, k=words)
+        other = list(line)
+        for _ in range(draw.randint(1, max(1, words // 6))):
+            place = draw.randrange(len(other))
+            other[place:place + draw.randint(0, 1)] = draw.choices(vocabulary, k=draw.randint(0, 1))
+        line, other = " ".join(line), " ".join(other)
+        if line != other and fuzzy_lines.similar(line.encode(), other.encode()):
+            pairs.append((line, other))
+    found = fuzzy_lines.repeated_lines(table(spark, [line for pair in pairs for line in pair])).collect()
+    assert all(r["first_doc_id"] == r["doc_id"] - 1 and r["doc_id"] % 2 == 0 for r in found)
+    assert len(found) >= 0.9 * len(pairs)
+
+
+def test_lines_of_one_large_group_are_compared_in_tiles(spark, monkeypatch):
+    docs = table(spark, [prose(1) + f" {word}" for word in "amber birch cedar daisy ebony fern grass holly iris".split()] + [prose(2)])
+    whole = fuzzy_lines.repeated_lines(docs).collect()
+    monkeypatch.setattr(fuzzy_lines, "TASK_ROWS", 3)
+    monkeypatch.setattr(fuzzy_lines, "TILE_ROWS", 2)
+    assert sorted(whole) == sorted(fuzzy_lines.repeated_lines(docs).collect())
+    assert {(r["doc_id"], r["first_doc_id"]) for r in whole} == {(n, 1) for n in range(2, 10)}
+
+
 def test_line_fingerprints_are_majority_votes():
     lines = [b"a", b"ab cd", b"x" * 5000 + b" yy", " ".join(f"word{i % 7}" for i in range(1000)).encode(),
              " ".join(f"number{i}" for i in range(511)).encode(), "é ünïc".encode(), *(prose(n, n).encode() for n in range(1, 30))]
-    for line, found in zip(lines, fuzzy_lines._simhashes(lines).tolist()):
+    for line, found in zip(lines, fuzzy_lines._hashes(lines)[0].tolist()):
         words = [w for w in line.split() if len(w) > 3] or line.split()
         hashes = [int(fuzzy_lines._word_hashes(np.frombuffer(w, np.uint8), np.array([0]))[0]) for w in words]
         assert found == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
