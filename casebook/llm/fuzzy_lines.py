@@ -152,6 +152,10 @@ def similar(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
     if min(len(a), len(b)) < least * longest - 1e-9:
         return False
     most = (1 - least) * longest + 1e-9
+    # Replacing the words that differ is one way to edit a line, and quickly told.
+    ours, theirs = a.split(b" "), b.split(b" ")
+    if len(ours) == len(theirs) and sum(max(len(x), len(y)) for x, y in zip(ours, theirs) if x != y) <= most:
+        return True
     return edit_distance(a, b, most) <= most
 
 
@@ -176,17 +180,24 @@ def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of all the groups that one task compares."""
-    found = [link for _, own in rows.groupby("shared") for link in _links_within(own)]
+    rows = rows.sort_values("shared", kind="stable")
+    shared, texts, blocks = rows["shared"].to_numpy(), rows["text"].to_list(), np.stack(rows["blocks"].to_list())
+    columns = [rows[name].to_numpy() for name in ("number", "line", "simhash", "is_home", "is_visitor")]
+    starts = np.flatnonzero(np.concatenate(([True], shared[1:] != shared[:-1])))
+    found = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(shared)]):
+        earlier = blocks[start:end, :columns[0][start]]
+        # Where all of them share an earlier block too, they are compared in its group.
+        if end - start > 1 and not (earlier == earlier[0]).all(0).any():
+            found += _links_within(earlier, texts[start:end], *(column[start:end] for column in columns[1:]))
     return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def _links_within(rows: pd.DataFrame) -> list[tuple[int, int]]:
+def _links_within(earlier: np.ndarray, texts: list[bytes], lines: np.ndarray, hashes: np.ndarray, is_home: np.ndarray,
+                  is_visitor: np.ndarray) -> list[tuple[int, int]]:
     """Links between similar lines of a group.  Lines that are connected already aren't compared
     again, nor are those that share an earlier block and met there."""
-    number = int(rows["number"].iloc[0])
-    lines, hashes, texts = rows["line"].to_numpy(), rows["simhash"].to_numpy().view(np.uint64), rows["text"].tolist()
-    earlier = np.stack(rows["blocks"].to_list())[:, :number]
-    homes, visitors = np.flatnonzero(rows["is_home"].to_numpy(bool)), np.flatnonzero(rows["is_visitor"].to_numpy(bool))
+    hashes, homes, visitors = hashes.view(np.uint64), np.flatnonzero(is_home), np.flatnonzero(is_visitor)
     names = {line: n for n, line in enumerate(dict.fromkeys(lines.tolist()))}
     node = np.array([names[x] for x in lines.tolist()])
     group, found = np.arange(len(names)), []
