@@ -5,7 +5,7 @@ Each distinct one gets a SimHash of 64 bits, the majority vote of its words, and
 blocks whose votes are weighted so steeply that three words decide each of them.  An edit
 changes bits all over a plain SimHash, but only those steep blocks whose deciding words it
 touches, so similar lines nearly always share a whole block.  Lines that do, and whose plain
-hashes are near, are verified by their edit similarity.  Connected lines form a group of which
+hashes and deciding words are near, are verified by their edit similarity.  Connected lines form a group of which
 the first occurrence stays.
 """
 
@@ -28,6 +28,9 @@ SIMILARITY = 0.8
 # differ in 8 bits on average and in over 20 in less than 1% of cases; unrelated ones in about 32.
 MAX_BITS = 20
 BLOCKS, DECIDING = 8, 3
+# Deciding words that lines share at least, of 24.  Lines with half their words in common share 12 on
+# average; unrelated ones that met through frequent words share little more than those.
+LEAST_SHARED = 7
 # Rows that one task compares at a time, and words that it hashes at a time.
 TASK_ROWS = 200_000
 TILE_ROWS = 5_000
@@ -36,7 +39,7 @@ BLOCK_WORDS = 100_000
 _PLAIN = bytes(
     ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 or b == 10 else 32 for b in range(256))
 _LETTERS = np.array([0 if b in b" \n" else xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
-_DRAWS = [[np.uint32(xxhash.xxh32_intdigest(b"%d %d" % (block, n)) | 1) for n in range(DECIDING)] for block in range(BLOCKS)]
+_DRAWS = [np.uint32(xxhash.xxh32_intdigest(b"%d" % n) | 1) for n in range(BLOCKS * DECIDING)]
 # Odd factors; they repeat in longer words.
 _PLACES = np.array([xxhash.xxh3_64_intdigest(b"%d" % place) | 1 for place in range(1024)], np.uint64)
 
@@ -61,7 +64,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Plain SimHash and steep blocks (a row of them) of each line, none of them blank.
+    """Plain SimHash and deciding words (a row of them) of each line, none of them blank.
 
     In the plain hash, words of up to three letters vote only where there are no others.  They
     are much the same in all long lines, and would make those look alike.
@@ -81,23 +84,26 @@ def _hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     bits = np.unpackbits(words[votes].view(np.uint8), bitorder="little").view(np.uint64).reshape(-1, 8)
     sums = np.add.reduceat(bits, np.repeat(np.cumsum(lengths) - lengths, parts) + 255 * within).view(np.uint8)
     sums = np.add.reduceat(sums, ends - parts, 0, np.int64)
-    return np.packbits(sums * 2 > lengths[:, None], axis=1, bitorder="little").view("<u8")[:, 0], _steep_blocks(words, letters, first)
+    return np.packbits(sums * 2 > lengths[:, None], axis=1, bitorder="little").view("<u8")[:, 0], _deciding_words(words, letters, first)
 
 
-def _steep_blocks(words: np.ndarray, letters: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The blocks of each line.  ``first`` tells where its words begin.
+def _deciding_words(words: np.ndarray, letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The words that decide the blocks of each line.  ``first`` tells where its words begin.
 
     For each deciding place every word draws a number, the same in all lines, and the least one
-    wins.  Longer words win more often: they are rarer, and an edit that keeps lines similar
-    touches few letters.
+    wins and stands for its word.  Longer words win more often: they are rarer, and an edit that
+    keeps lines similar touches few letters.
     """
     words, handicap = (words >> np.uint64(32)).astype(np.uint32), (letters ** -1.5).astype(np.float32)
-    found = np.zeros((len(first), BLOCKS), np.uint64)
-    for block, draws in enumerate(_DRAWS):
-        for draw in draws:
-            least = np.minimum.reduceat((words * draw).astype(np.float32) * handicap, first)
-            found[:, block] = (found[:, block] ^ least.view(np.uint32)) * np.uint64(0xBF58476D1CE4E5B9)
-            found[:, block] ^= found[:, block] >> np.uint64(31)
+    return np.stack([np.minimum.reduceat((words * draw).astype(np.float32) * handicap, first).view(np.uint32) for draw in _DRAWS], 1)
+
+
+def _steep_blocks(deciding: np.ndarray) -> np.ndarray:
+    """The blocks of each line, each a hash of the words that decide it."""
+    found = np.zeros((len(deciding), BLOCKS), np.uint64)
+    for n in range(DECIDING):
+        found = (found ^ deciding[:, n::DECIDING]) * np.uint64(0xBF58476D1CE4E5B9)
+        found ^= found >> np.uint64(31)
     return found
 
 
@@ -113,9 +119,9 @@ def lines_of(docs: DataFrame) -> DataFrame:
                 if rows:
                     ids, numbers, lines = zip(*rows)
                     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-                    simhashes, blocks = _hashes(lines)
+                    simhashes, deciding = _hashes(lines)
                     yield pd.DataFrame({"doc_id": ids, "line_no": np.array(numbers, np.int32), "line": digests.view(np.int64),
-                                        "simhash": simhashes.view(np.int64), "blocks": list(blocks.view(np.int64))})
+                                        "simhash": simhashes.view(np.int64), "blocks": list(_steep_blocks(deciding).view(np.int64))})
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInPandas(split, "doc_id long, line_no int, line long, simhash long, blocks array<long>"))
@@ -181,7 +187,9 @@ def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of all the groups that one task compares."""
     rows = rows.sort_values("shared", kind="stable")
-    shared, texts, blocks = rows["shared"].to_numpy(), rows["text"].to_list(), np.stack(rows["blocks"].to_list())
+    shared, texts = rows["shared"].to_numpy(), rows["text"].to_list()
+    deciding = np.frombuffer(b"".join(rows["deciding"]), np.uint32).reshape(len(rows), -1)
+    blocks = _steep_blocks(deciding)
     columns = [rows[name].to_numpy() for name in ("number", "line", "simhash", "is_home", "is_visitor")]
     starts = np.flatnonzero(np.concatenate(([True], shared[1:] != shared[:-1])))
     found = []
@@ -189,12 +197,12 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
         earlier = blocks[start:end, :columns[0][start]]
         # Where all of them share an earlier block too, they are compared in its group.
         if end - start > 1 and not (earlier == earlier[0]).all(0).any():
-            found += _links_within(earlier, texts[start:end], *(column[start:end] for column in columns[1:]))
+            found += _links_within(earlier, deciding[start:end], texts[start:end], *(column[start:end] for column in columns[1:]))
     return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def _links_within(earlier: np.ndarray, texts: list[bytes], lines: np.ndarray, hashes: np.ndarray, is_home: np.ndarray,
-                  is_visitor: np.ndarray) -> list[tuple[int, int]]:
+def _links_within(earlier: np.ndarray, deciding: np.ndarray, texts: list[bytes], lines: np.ndarray, hashes: np.ndarray,
+                  is_home: np.ndarray, is_visitor: np.ndarray) -> list[tuple[int, int]]:
     """Links between similar lines of a group.  Lines that are connected already aren't compared
     again, nor are those that share an earlier block and met there."""
     hashes, homes, visitors = hashes.view(np.uint64), np.flatnonzero(is_home), np.flatnonzero(is_visitor)
@@ -205,6 +213,9 @@ def _links_within(earlier: np.ndarray, texts: list[bytes], lines: np.ndarray, ha
         near = visitors[group[node[visitors]] != group[node[i]]]
         near = near[np.bitwise_count(hashes[near] ^ hashes[i]) <= MAX_BITS]
         near = near[~(earlier[near] == earlier[i]).any(1)]
+        alike = (deciding[near] == deciding[i]).sum(1)
+        # The most alike first: once one of a connected group is similar, the others are left out.
+        near = near[np.argsort(-alike, kind="stable")][:np.count_nonzero(alike >= LEAST_SHARED)]
         while len(near):
             j, near = near[0], near[1:]
             if similar(texts[i], texts[j]):
@@ -240,11 +251,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             for text, lines in zip(batch["text"], batch["lines"]):
                 own = {int(np.uint64(xxhash.xxh3_64_intdigest(line)).view(np.int64)): line for line in plain_lines(text) if line}
                 found |= {line: own[line] for line in lines if line in own}
-            blocks = _hashes(list(found.values()))[1] if found else np.zeros((0, BLOCKS), np.uint64)
-            yield pd.DataFrame({"line": np.array(list(found), np.int64), "text": list(found.values()), "blocks": list(blocks.view(np.int64))})
+            deciding = _hashes(list(found.values()))[1] if found else []
+            yield pd.DataFrame({"line": np.array(list(found), np.int64), "text": list(found.values()), "deciding": [row.tobytes() for row in deciding]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("text", "lines")
-    texts = stored(texts.mapInPandas(pick, "line long, text binary, blocks array<long>").dropDuplicates(["line"]), "line-texts")
+    texts = stored(texts.mapInPandas(pick, "line long, text binary, deciding binary").dropDuplicates(["line"]), "line-texts")
     compared = square_tiles(near.join(texts, "line").withColumn("home", F.lit(True)), "shared", "line", TILE_ROWS)
     tasks = 1 + near.count() // TILE_ROWS  # many small groups a task, or one tile of a large group
     groups = connected_groups(compared.groupBy(F.expr(f"pmod(shared, {tasks})").alias("task"), "tile").applyInPandas(_links, "a long, b long"))
