@@ -15,6 +15,7 @@ vectors the same length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,9 @@ from casebook.llm.storage import stored
 NEIGHBOURS = 20
 # The centroids are fitted on at most this many vectors, those with the smallest id hashes.
 SAMPLE = 50_000
-LIST_ROWS = 500
+# Lists hold so many vectors.  Beyond so many lists both their number and their length grow, each with the
+# square root of the table.
+LIST_ROWS, SHORT_LISTS = 500, 500
 MAX_LISTS = 4096
 # A vector is copied to lists within this ratio of its nearest.
 COPY_RATIO, MOST_COPIES = 1.05, 4
@@ -36,8 +39,11 @@ VISIT_RATIO = 1.08
 MEASURED_QUERIES, RECALL = 300, 0.98
 # So many lists are searched first.
 FIRST_LISTS = 2
-# Longer lists, as of equal vectors, are searched in parts of this size.
-PART_ROWS = 20_000
+# One task compares at most about so many vectors of a list with so many queries at once: longer lists,
+# as of equal vectors, and lists that more queries visit are searched in parts.
+PART_ROWS, PART_QUERIES = 20_000, 10_000
+# Scores that are computed at once.
+SCORES = 2_000_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -126,18 +132,21 @@ def _visit_ratio(index: CentroidIndex, rows: DataFrame, posted: DataFrame, asked
     return max(VISIT_RATIO, float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9))
 
 
-def _best(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest ``count`` of some vectors with exact scores, ties to smaller ids."""
-    rough = vectors @ query
-    if len(ids) > count:
-        least = np.partition(rough, -count)[-count]
-        near = np.flatnonzero(rough >= least - 1e-9 * max(1.0, np.abs(rough).max()))
-        ids, vectors = ids[near], vectors[near]
-    scores = (vectors * query).sum(1)  # row by row, so equal vectors score the same
+def _best(query: np.ndarray, rough: np.ndarray, ids: np.ndarray, vectors: np.ndarray, least: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest ``count`` of some vectors that score ``least`` or more, with exact scores, ties to smaller ids.
+    ``rough`` holds the scores up to rounding."""
+    bound = max(least, np.partition(rough, -count)[-count]) if len(ids) > count else least
+    near = np.flatnonzero(rough >= bound - _rounding(rough))
+    ids, scores = ids[near], (vectors[near] * query).sum(1)  # row by row, so equal vectors score the same
     order = np.lexsort((ids, -scores))[:count]
+    order = order[scores[order] >= least]
     return ids[order], scores[order]
 
 
+def _rounding(rough: np.ndarray) -> np.ndarray:
+    return 1e-9 * np.maximum(1.0, np.abs(rough).max(-1))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """The ``count`` stored vectors with the largest inner product for each query.
 
@@ -151,7 +160,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toLocalIterator()])
-    index = CentroidIndex(sample, max(1, min(MAX_LISTS, len(sample), total // LIST_ROWS)), longest)
+    lists = total // LIST_ROWS
+    index = CentroidIndex(sample, max(1, min(MAX_LISTS, len(sample), lists, isqrt(SHORT_LISTS * lists))), longest)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,33 +172,46 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
                 remoteness = index.remoteness(np.array(part["vector"].tolist()))
-                row, lists = np.nonzero(remoteness <= reach)
-                first = remoteness.argsort(1).argsort(1)[row, lists] < FIRST_LISTS
-                yield part.iloc[row].assign(list=lists, first=first)
+                near = remoteness <= reach
+                first = np.zeros_like(near)
+                np.put_along_axis(first, remoteness.argsort(1)[:, :FIRST_LISTS], True, 1)
+                yield part.assign(first=[np.flatnonzero(r) for r in near & first], rest=[np.flatnonzero(r) for r in near & ~first])
 
-    columns = "vec_id long, vector array<double>, list long"
-    posted = stored(rows.mapInPandas(post, columns), "posting-lists")
+    columns = "vec_id long, vector array<double>"
+    posted = stored(rows.mapInPandas(post, f"{columns}, list long"), "posting-lists")
     asked = stored(usable(queries), "queries")
     reach = _visit_ratio(index, rows, posted, asked, count)
-    parts = stored(posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")), "list-parts")
-    posted = posted.join(F.broadcast(parts), "list").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).drop("parts")
-    visits = (asked.mapInPandas(visit, f"{columns}, first boolean").join(F.broadcast(parts), "list")
-              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"))
+    visits = stored(asked.mapInPandas(visit, f"{columns}, first array<long>, rest array<long>"), "visits")
+    lengths = stored(posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")), "list-parts")
 
     def search(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(lists) and len(asked):
-            ids, stored_vectors = lists["vec_id"].to_numpy(), np.array(lists["vector"].tolist())
-            for query_id, query, least in zip(asked["vec_id"], asked["vector"], asked["least"]):
-                near, scores = _best(np.asarray(query), ids, stored_vectors, count + 1)
-                found += [(query_id, i, s) for i, s in zip(near, scores) if i != query_id and s >= least]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
-
-    def searched(visits: DataFrame) -> DataFrame:
-        return posted.groupBy("list", "part").cogroup(visits.groupBy("list", "part")).applyInPandas(search, schema)
+            ids, vectors = lists["vec_id"].to_numpy(), np.array(lists["vector"].tolist())
+            step = max(1, SCORES // len(ids))
+            for at in range(0, len(asked), step):
+                part = asked.iloc[at:at + step]
+                own, queries, least = part["vec_id"].to_numpy(), np.array(part["vector"].tolist()), part["least"].to_numpy()
+                rough = queries @ vectors.T
+                for i in np.flatnonzero(rough.max(1) >= least - _rounding(rough)):
+                    near, scores = _best(queries[i], rough[i], ids, vectors, least[i], count + 1)
+                    other = near != own[i]
+                    found.append((np.full(other.sum(), own[i]), near[other], scores[other]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+    def searched(visits: DataFrame, lists: str) -> DataFrame:
+        """Neighbours in the lists that the column ``lists`` names for each query, from its score ``least`` on."""
+        visitors = visits.select(F.explode(lists).alias("list")).groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("shares"))
+        cuts = F.broadcast(stored(lengths.join(visitors, "list"), "list-cuts"))
+        kept = posted.join(cuts, "list").select(
+            "list", F.expr("pmod(xxhash64(vec_id), parts)").alias("part"), F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"), "vec_id", "vector")
+        asked = visits.select("vec_id", "vector", "least", F.explode(lists).alias("list")).join(cuts, "list").select(
+            "list", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), F.expr("pmod(xxhash64(vec_id), shares)").alias("share"), "vec_id", "vector", "least")
+        keys = ["list", "part", "share"]
+        return kept.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, schema)
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -196,10 +219,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
                 .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count))
 
     anything = F.lit(float("-inf"))
-    first = stored(best(searched(visits.where("first").withColumn("least", anything))), "first-neighbours")
+    first = stored(best(searched(visits.withColumn("least", anything), "first")), "first-neighbours")
     last = first.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").alias("last"))
-    rest = visits.where("NOT first").join(last, "vec_id", "left").withColumn("least", F.coalesce("last", anything)).drop("last")
-    return best(first.drop("rank").unionByName(searched(rest))).select("query_id", "rank", "vec_id", "score")
+    rest = visits.join(last, "vec_id", "left").withColumn("least", F.coalesce("last", anything))
+    return best(first.drop("rank").unionByName(searched(rest, "rest"))).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_job(spark: SparkSession, folder: str) -> DataFrame:

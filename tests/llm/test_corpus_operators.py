@@ -268,6 +268,18 @@ def test_nearest_vectors(spark):
     assert [j for j, _ in found[20]][:5] == [10, 11, 12, 13, 14]
 
 
+def test_nearest_vectors_in_parts_of_a_list(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PART_ROWS", 60)
+    monkeypatch.setattr(vector_search, "PART_QUERIES", 7)
+    vectors = np.random.default_rng(8).normal(size=(300, 8))
+    vectors[5:100] = vectors[5]  # more ties than neighbours
+    stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(stored, stored.where("vec_id % 5 = 0")).orderBy("query_id", "rank").collect()
+    scores = [(vectors * vectors[i]).sum(1) for i in range(300)]
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [
+        (i, j) for i in range(0, 300, 5) for j in [j for j in np.lexsort((np.arange(300), -scores[i])) if j != i][:20]]
+
+
 def test_nearest_vectors_over_hundreds_of_lists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vector_search, "LIST_ROWS", 50)
     vectors = np.random.default_rng(6).normal(size=(20_000, 64))
