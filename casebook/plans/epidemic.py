@@ -93,15 +93,17 @@ def global_daily(cases: DataFrame) -> DataFrame:
 def vaccination_rows(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Days present in both reports with running doses per location.
 
-    Every matching pair is a row.  The running sum uses a range frame, so rows of one
-    date share the same value; it is NULL until a dose count has been seen.
+    Every matching pair is a row.  Rows of one date share the same running sum; it is NULL
+    until a dose count has been seen.
     """
     c = cases.select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
-    # A location has a few rows for each day of the calendar, so one window over its joined
-    # rows stays small, and the reports are joined once.
-    joined = running_total(c.join(v, ["location", "date"], "inner"), ["location"], ["date"], "new_vaccinations",
-                           "rolling_people_vaccinated", frame="range")
+    # Rows are gathered by day, so the window reads one row per day and the reports are joined once.
+    days = c.join(v, ["location", "date"], "inner").groupBy("location", "date").agg(
+        F.sum("new_vaccinations").alias("doses"),
+        F.collect_list(F.struct("continent", "population", "new_vaccinations")).alias("pairs"))
+    joined = running_total(days, ["location"], ["date"], "doses", "rolling_people_vaccinated").select(
+        "location", "date", "rolling_people_vaccinated", F.inline("pairs"))
     return joined.select("continent", "location", "date", "population", "new_vaccinations",
                          "rolling_people_vaccinated")
 
