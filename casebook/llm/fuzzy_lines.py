@@ -31,10 +31,15 @@ BLOCKS, DECIDING = 8, 3
 # Deciding words that lines share at least, of 24.  Lines with half their words in common share 12 on
 # average; unrelated ones that met through frequent words share little more than those.
 LEAST_SHARED = 7
-# Rows that one task compares at a time, and words that it hashes at a time.
+# Rows that one task compares at a time, by hashes and by letters, the most of one group among them,
+# pairs of lines that it gathers first, and words that it hashes at a time.
 TASK_ROWS = 200_000
+TEXT_ROWS = 40_000
 TILE_ROWS = 5_000
+WAITING_PAIRS = 20_000
 BLOCK_WORDS = 100_000
+# Cells of edit tables that are filled at a time, and pairs of lines for which that pays.
+BATCH_CELLS, LEAST_BATCH = 100_000, 12
 
 _PLAIN = bytes(
     ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 or b == 10 else 32 for b in range(256))
@@ -165,6 +170,68 @@ def similar(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
     return edit_distance(a, b, most) <= most
 
 
+def _similar_pairs(ours: list[bytes], theirs: list[bytes]) -> np.ndarray:
+    """Whether each line of ``ours`` is similar to the one at its place in ``theirs``."""
+    sizes = np.array([[len(line) for line in ours], [len(line) for line in theirs]])
+    longest = sizes.max(0)
+    most = np.floor((1 - SIMILARITY) * longest + 1e-9).astype(int)
+    found, order = np.zeros(len(ours), bool), np.argsort(longest, kind="stable")
+    order = order[(np.ptp(sizes, 0) <= most)[order]]
+    while len(order):
+        # Lines of about one length at a time, from the longest; fewer of them the longer they are.
+        now = order[-(1 + BATCH_CELLS // (1 + most[order[-1]])):]
+        now = now[longest[now] >= 0.8 * longest[now[-1]]]
+        order = order[:-len(now)]
+        a, b = [ours[n] for n in now], [theirs[n] for n in now]
+        found[now] = _within(a, b, most[now]) if len(now) >= LEAST_BATCH else [similar(*pair) for pair in zip(a, b)]
+    return found
+
+
+def _within(ours: list[bytes], theirs: list[bytes], most: np.ndarray) -> np.ndarray:
+    """Whether the edit distance of each pair of lines is at most its ``most``.
+
+    Fills the tables of all pairs together, one diagonal (places whose sum is the same) at a time,
+    and only as far from the middle as ``most`` edits can lead.
+    """
+    ours, theirs = zip(*((a, b) if len(a) >= len(b) else (b, a) for a, b in zip(ours, theirs)))
+    rows, columns = np.array([len(a) for a in ours]), np.array([len(b) for b in theirs])
+    height, width, pairs, found = int(rows.max()), int(columns.max()), np.arange(len(ours)), np.zeros(len(ours), bool)
+    kind = np.uint16 if height < 60_000 else np.uint32
+    far = kind(np.iinfo(kind).max - 1000)
+    # Lines in plain form hold neither byte that fills them up.
+    a = np.frombuffer(b"".join(b"\0" + line.ljust(height, b"\0") for line in ours), np.uint8).reshape(-1, height + 1).T.astype(kind, "C")
+    b = np.frombuffer(b"".join(b"\1" + line.ljust(width, b"\1") for line in theirs), np.uint8).reshape(-1, width + 1).T[::-1].astype(kind, "C")
+    below, above = int(((most - rows + columns) // 2).max()), int(((most + rows - columns) // 2).max())
+    # Row i + 1 of a diagonal is for the first i letters of our line.
+    before, last, now, spare = (np.full((height + 3, len(ours)), far, kind) for _ in range(4))
+    last[1] = 0
+    ends = set((rows + columns).tolist())
+    for total in range(1, height + width + 1):
+        low, high = max(0, total - width, (total - below + 1) // 2), min(height, total, (total + above) // 2)
+        if low <= high:
+            cells, kept, across = now[low + 1:high + 2], spare[low + 1:high + 2], before[low:high + 1]
+            np.minimum(last[low:high + 1], last[low + 1:high + 2], out=cells)
+            np.minimum(cells, across, out=cells)
+            np.add(cells, 1, out=cells)
+            # Equal letters cost nothing; others make this way longer than the ones above.
+            np.bitwise_xor(a[low:high + 1], b[width - total + low:width - total + high + 1], out=kept)
+            np.add(kept, across, out=kept)
+            np.minimum(cells, kept, out=cells)
+        now[low], now[high + 2] = far, far
+        if total in ends:
+            ending = np.flatnonzero(rows + columns == total)
+            found[pairs[ending]] = now[rows[ending] + 1, ending] <= most[ending]
+        before, last, now = last, now, before
+        if total % 64 == 0:
+            going = (rows + columns > total) & (np.minimum(last[low:high + 2].min(0), before[low:high + 2].min(0)) <= most)
+            if not going.any():
+                break
+            if np.count_nonzero(going) < 0.8 * len(going):
+                a, b, before, last, now, spare = (np.compress(going, table, 1) for table in (a, b, before, last, now, spare))
+                rows, columns, most, pairs = rows[going], columns[going], most[going], pairs[going]
+    return found
+
+
 def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
     """The home lines of a tile that share a block with a visitor whose plain hash is near."""
     rows = rows.sort_values("shared", kind="stable")
@@ -185,46 +252,63 @@ def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links of all the groups that one task compares."""
+    """Links between similar lines of all the groups that one task compares.
+
+    Lines that are connected already aren't compared again, nor are those that share an earlier
+    block and meet in its group.
+    """
     rows = rows.sort_values("shared", kind="stable")
-    shared, texts = rows["shared"].to_numpy(), rows["text"].to_list()
-    deciding = np.frombuffer(b"".join(rows["deciding"]), np.uint32).reshape(len(rows), -1)
+    shared, number, lines, hashes, is_home, is_visitor = (
+        rows[name].to_numpy() for name in ("shared", "number", "line", "simhash", "is_home", "is_visitor"))
+    texts, deciding = rows["text"].to_list(), np.frombuffer(b"".join(rows["deciding"]), np.uint32).reshape(len(rows), -1)
+    # Blocks that are not earlier ones differ in all rows.
     blocks = _steep_blocks(deciding)
-    columns = [rows[name].to_numpy() for name in ("number", "line", "simhash", "is_home", "is_visitor")]
+    blocks = np.where(np.arange(BLOCKS) < number[:, None], blocks, np.arange(len(rows), dtype=np.uint64)[:, None])
     starts = np.flatnonzero(np.concatenate(([True], shared[1:] != shared[:-1])))
-    found = []
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(shared)]):
-        earlier = blocks[start:end, :columns[0][start]]
-        # Where all of them share an earlier block too, they are compared in its group.
-        if end - start > 1 and not (earlier == earlier[0]).all(0).any():
-            found += _links_within(earlier, deciding[start:end], texts[start:end], *(column[start:end] for column in columns[1:]))
+    sizes = np.diff(starts, append=len(rows))
+    # Where all lines of a group share an earlier block, they are compared in its group.
+    met = np.logical_and.reduceat(blocks == np.repeat(blocks[starts], sizes, 0), starts).any(1)
+    homes = np.flatnonzero(np.repeat(~met, sizes))
+    _, node = np.unique(lines, return_inverse=True)
+    group, found, waiting, pending, step = np.arange(len(rows)), [], [], 0, 0
+
+    def compare() -> None:
+        i, j, alike = (np.concatenate(part) for part in zip(*waiting))
+        waiting.clear()
+        order = np.argsort(-alike, kind="stable")
+        i, j = i[order], j[order]
+        for turn in range(4):
+            ours, theirs = group[node[i]], group[node[j]]
+            apart = ours != theirs
+            i, j, ours, theirs = i[apart], j[apart], ours[apart], theirs[apart]
+            # At first only the most alike pair of each line: it may connect the others.
+            now = np.unique(np.maximum(ours, theirs), return_index=True)[1] if turn < 3 else np.arange(len(i))
+            if not len(now):
+                return
+            for n in now[_similar_pairs([texts[n] for n in i[now]], [texts[n] for n in j[now]])].tolist():
+                found.append((lines[i[n]], lines[j[n]]))
+                group[group == group[node[i[n]]]] = group[node[j[n]]]
+            i, j = np.delete(i, now), np.delete(j, now)
+
+    while len(homes):
+        step += 1
+        homes = homes[homes + step < len(rows)]
+        homes = homes[shared[homes + step] == shared[homes]]
+        i, j = homes, homes + step
+        near = (np.bitwise_count((hashes[i] ^ hashes[j]).view(np.uint64)) <= MAX_BITS) & (group[node[i]] != group[node[j]])
+        near &= is_home[i] & is_visitor[j] | is_home[j] & is_visitor[i]
+        i, j = i[near], j[near]
+        alike = (deciding[i] == deciding[j]).sum(1)
+        near = (alike >= LEAST_SHARED) & ~(blocks[i] == blocks[j]).any(1)
+        if near.any():
+            waiting.append((i[near], j[near], alike[near]))
+            pending += np.count_nonzero(near)
+        if pending and (pending >= WAITING_PAIRS or not len(homes)):
+            compare()
+            pending = 0
     return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def _links_within(earlier: np.ndarray, deciding: np.ndarray, texts: list[bytes], lines: np.ndarray, hashes: np.ndarray,
-                  is_home: np.ndarray, is_visitor: np.ndarray) -> list[tuple[int, int]]:
-    """Links between similar lines of a group.  Lines that are connected already aren't compared
-    again, nor are those that share an earlier block and met there."""
-    hashes, homes, visitors = hashes.view(np.uint64), np.flatnonzero(is_home), np.flatnonzero(is_visitor)
-    names = {line: n for n, line in enumerate(dict.fromkeys(lines.tolist()))}
-    node = np.array([names[x] for x in lines.tolist()])
-    group, found = np.arange(len(names)), []
-    for i in homes:
-        near = visitors[group[node[visitors]] != group[node[i]]]
-        near = near[np.bitwise_count(hashes[near] ^ hashes[i]) <= MAX_BITS]
-        near = near[~(earlier[near] == earlier[i]).any(1)]
-        alike = (deciding[near] == deciding[i]).sum(1)
-        # The most alike first: once one of a connected group is similar, the others are left out.
-        near = near[np.argsort(-alike, kind="stable")][:np.count_nonzero(alike >= LEAST_SHARED)]
-        while len(near):
-            j, near = near[0], near[1:]
-            if similar(texts[i], texts[j]):
-                found.append((lines[i], lines[j]))
-                group[group == group[node[j]]] = group[node[i]]
-                near = near[group[node[near]] != group[node[i]]]
-    return found
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """All lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one, exactly or nearly.
 
@@ -257,7 +341,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("text", "lines")
     texts = stored(texts.mapInPandas(pick, "line long, text binary, deciding binary").dropDuplicates(["line"]), "line-texts")
     compared = square_tiles(near.join(texts, "line").withColumn("home", F.lit(True)), "shared", "line", TILE_ROWS)
-    tasks = 1 + near.count() // TILE_ROWS  # many small groups a task, or one tile of a large group
+    tasks = 1 + near.count() // TEXT_ROWS  # many small groups a task, or one tile of a large group
     groups = connected_groups(compared.groupBy(F.expr(f"pmod(shared, {tasks})").alias("task"), "tile").applyInPandas(_links, "a long, b long"))
 
     member = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))

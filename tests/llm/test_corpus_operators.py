@@ -249,6 +249,21 @@ def test_edit_distance():
         assert fuzzy_lines.edit_distance(a, b) == table_distance(a, b)
 
 
+def test_many_pairs_of_lines_are_compared_together():
+    draw = random.Random(4)
+    pairs = []
+    for n in range(600):
+        line = prose(n, draw.choice((1, 3, 20, 60))).encode()
+        other = bytearray(line)
+        for _ in range(draw.randint(0, len(line) * 2 // 5)):
+            place = draw.randrange(len(other) + 1)
+            other[place:place + draw.randint(0, 1)] = draw.choices(b"abc ", k=draw.randint(0, 1))
+        pairs.append((line, bytes(other)))
+    want = [fuzzy_lines.edit_distance(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9 for a, b in pairs]
+    assert 100 < sum(want) < 500
+    assert fuzzy_lines._similar_pairs(*map(list, zip(*pairs))).tolist() == want
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 16))
