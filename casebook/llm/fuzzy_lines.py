@@ -12,6 +12,7 @@ the first occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from os.path import commonprefix
 
 import numpy as np
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.groups import connected_groups, square_tiles
-from casebook.llm.storage import stored
+from casebook.llm.storage import free_shuffles, stored
 
 SIMILARITY = 0.8
 # Differing bits of the plain hashes up to which lines are verified.  Similar lines of 5 to 50 words
 # differ in 8 bits on average and in over 20 in less than 1% of cases; unrelated ones in about 32.
 MAX_BITS = 20
 BLOCKS, DECIDING = 8, 3
+BLOCK_COLUMNS = [f"block{n}" for n in range(BLOCKS)]
 # Deciding words that lines share at least, of 24.  Lines with half their words in common share 12 on
 # average; unrelated ones that met through frequent words share little more than those.
 LEAST_SHARED = 7
@@ -37,9 +39,13 @@ TASK_ROWS = 200_000
 TEXT_ROWS = 40_000
 TILE_ROWS = 5_000
 WAITING_PAIRS = 20_000
-BLOCK_WORDS = 100_000
+BLOCK_WORDS = 10_000
 # Cells of edit tables that are filled at a time, and pairs of lines for which that pays.
 BATCH_CELLS, LEAST_BATCH = 100_000, 12
+# Groups of lines up to this size are searched together.
+SMALL_GROUP = 30
+# Words of either line that an edit may skip, fewest first.
+_SKIPS = sorted(product(range(6), repeat=2), key=lambda skip: (sum(skip), abs(skip[0] - skip[1])))[1:]
 
 _PLAIN = bytes(
     ord("0") if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 or b == 10 else 32 for b in range(256))
@@ -68,19 +74,24 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(31)
 
 
+def _words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and length of all words of the lines, none of them blank, and where each line begins."""
+    data = np.frombuffer(b"\n".join(lines), np.uint8)
+    blanks = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate(([0], blanks + 1))
+    first = np.flatnonzero(np.concatenate(([True], data[blanks] == 10)))
+    return _word_hashes(data, starts), np.append(blanks, len(data)) - starts, first
+
+
 def _hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Plain SimHash and deciding words (a row of them) of each line, none of them blank.
 
     In the plain hash, words of up to three letters vote only where there are no others.  They
     are much the same in all long lines, and would make those look alike.
     """
-    data = np.frombuffer(b"\n".join(lines), np.uint8)
-    blanks = np.flatnonzero((data == 32) | (data == 10))
-    starts = np.concatenate(([0], blanks + 1))
-    first = np.flatnonzero(np.concatenate(([True], data[blanks] == 10)))
-    letters, words = np.append(blanks, len(data)) - starts, _word_hashes(data, starts)
+    words, letters, first = _words(lines)
     long = letters > 3
-    votes = long | ~np.repeat(np.logical_or.reduceat(long, first), np.diff(first, append=len(starts)))
+    votes = long | ~np.repeat(np.logical_or.reduceat(long, first), np.diff(first, append=len(words)))
     lengths = np.add.reduceat(votes, first, dtype=np.int64)
     # Eight counters of a byte each are added at a time, for up to 255 words.
     parts = -(-lengths // 255)
@@ -113,8 +124,8 @@ def _steep_blocks(deciding: np.ndarray) -> np.ndarray:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), ``line`` (digest of the plain form), ``simhash`` and ``blocks`` of all
-    lines with words."""
+    """``doc_id, line_no`` (from 0), ``line`` (digest of the plain form), ``simhash`` and a column for each
+    block of all lines with words."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,10 +137,10 @@ def lines_of(docs: DataFrame) -> DataFrame:
                     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
                     simhashes, deciding = _hashes(lines)
                     yield pd.DataFrame({"doc_id": ids, "line_no": np.array(numbers, np.int32), "line": digests.view(np.int64),
-                                        "simhash": simhashes.view(np.int64), "blocks": list(_steep_blocks(deciding).view(np.int64))})
+                                        "simhash": simhashes.view(np.int64), **dict(zip(BLOCK_COLUMNS, _steep_blocks(deciding).view(np.int64).T))})
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInPandas(split, "doc_id long, line_no int, line long, simhash long, blocks array<long>"))
+            .mapInPandas(split, ", ".join(["doc_id long, line_no int, line long, simhash long", *(f"{name} long" for name in BLOCK_COLUMNS)])))
 
 
 def edit_distance(a: bytes, b: bytes, most: float = float("inf")) -> int:
@@ -163,11 +174,34 @@ def similar(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
     if min(len(a), len(b)) < least * longest - 1e-9:
         return False
     most = (1 - least) * longest + 1e-9
-    # Replacing the words that differ is one way to edit a line, and quickly told.
+    return _few_words_differ(a, b, most) or edit_distance(a, b, most) <= most
+
+
+def _few_words_differ(a: bytes, b: bytes, most: float) -> bool:
+    """Whether a line becomes the other by at most ``most`` edits that replace, remove or add whole
+    words.  That is quickly told, and true of most similar lines."""
     ours, theirs = a.split(b" "), b.split(b" ")
     if len(ours) == len(theirs) and sum(max(len(x), len(y)) for x, y in zip(ours, theirs) if x != y) <= most:
         return True
-    return edit_distance(a, b, most) <= most
+    # Neither line has this word, so both end together.
+    ours.append(b"\n")
+    theirs.append(b"\n")
+    i = j = edits = 0
+    while edits <= most:
+        if ours[i] == theirs[j]:
+            i, j = i + 1, j + 1
+            if i == len(ours) or j == len(theirs):
+                return True
+            continue
+        for skip, other in _SKIPS:
+            if i + skip < len(ours) and j + other < len(theirs) and ours[i + skip] == theirs[j + other]:
+                break
+        else:
+            skip, other = len(ours) - 1 - i, len(theirs) - 1 - j
+        # Each word counts with the blank behind it.
+        edits += max(sum(map(len, ours[i:i + skip])) + skip, sum(map(len, theirs[j:j + other])) + other) - (skip > 0 < other)
+        i, j = i + skip, j + other
+    return False
 
 
 def _similar_pairs(ours: list[bytes], theirs: list[bytes]) -> np.ndarray:
@@ -177,13 +211,15 @@ def _similar_pairs(ours: list[bytes], theirs: list[bytes]) -> np.ndarray:
     most = np.floor((1 - SIMILARITY) * longest + 1e-9).astype(int)
     found, order = np.zeros(len(ours), bool), np.argsort(longest, kind="stable")
     order = order[(np.ptp(sizes, 0) <= most)[order]]
+    found[order] = [_few_words_differ(ours[n], theirs[n], most[n]) for n in order]
+    order = order[~found[order]]
     while len(order):
         # Lines of about one length at a time, from the longest; fewer of them the longer they are.
         now = order[-(1 + BATCH_CELLS // (1 + most[order[-1]])):]
         now = now[longest[now] >= 0.8 * longest[now[-1]]]
         order = order[:-len(now)]
         a, b = [ours[n] for n in now], [theirs[n] for n in now]
-        found[now] = _within(a, b, most[now]) if len(now) >= LEAST_BATCH else [similar(*pair) for pair in zip(a, b)]
+        found[now] = _within(a, b, most[now]) if len(now) >= LEAST_BATCH else [edit_distance(*pair) <= pair[2] for pair in zip(a, b, most[now].tolist())]
     return found
 
 
@@ -239,7 +275,17 @@ def _near_members(rows: pd.DataFrame) -> pd.DataFrame:
     is_home, is_visitor = rows["is_home"].to_numpy(bool), rows["is_visitor"].to_numpy(bool)
     starts = np.flatnonzero(np.concatenate(([True], shared[1:] != shared[:-1]))) if len(shared) else np.array([], int)
     ends, keep = np.append(starts[1:], len(shared)), np.zeros(len(shared), bool)
-    several = ends - starts > 1
+    # Small groups together, each line with the one next to it, then with the one after that.
+    sizes = ends - starts
+    small = np.flatnonzero(np.repeat((sizes > 1) & (sizes <= SMALL_GROUP), sizes))
+    for step in range(1, SMALL_GROUP):
+        small = small[small + step < len(shared)]
+        small = small[shared[small + step] == shared[small]]
+        near = (np.bitwise_count(hashes[small] ^ hashes[small + step]) <= MAX_BITS) & (lines[small] != lines[small + step])
+        one, other = small[near], small[near] + step
+        keep[one[is_home[one] & is_visitor[other]]] = True
+        keep[other[is_home[other] & is_visitor[one]]] = True
+    several = sizes > SMALL_GROUP
     for start, end in zip(starts[several], ends[several]):
         homes, visitors = (start + np.flatnonzero(side[start:end]) for side in (is_home, is_visitor))
         for at in range(0, len(homes), 500):
@@ -270,7 +316,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     met = np.logical_and.reduceat(blocks == np.repeat(blocks[starts], sizes, 0), starts).any(1)
     homes = np.flatnonzero(np.repeat(~met, sizes))
     _, node = np.unique(lines, return_inverse=True)
-    group, found, waiting, pending, step = np.arange(len(rows)), [], [], 0, 0
+    group, found, waiting, pending, step = np.arange(node.max() + 1), [], [], 0, 0
 
     def compare() -> None:
         i, j, alike = (np.concatenate(part) for part in zip(*waiting))
@@ -316,15 +362,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first by ``doc_id`` and line.  Lines without words, NULL texts and rows without an id have
     none.
     """
+    free_shuffles(docs.sparkSession)
     lines = stored(lines_of(docs), "lines")
-    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "simhash", "blocks")).alias("least"))
-                      .select("line", F.struct("least.doc_id", "least.line_no").alias("first"), "least.simhash", "least.blocks"), "distinct-lines")
+    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "simhash", *BLOCK_COLUMNS)).alias("least"), F.count("*").alias("times"))
+                      .select("line", F.struct("least.doc_id", "least.line_no").alias("first"), "least.simhash", "times",
+                              *(f"least.{name}" for name in BLOCK_COLUMNS)),
+                      "distinct-lines")
+    free_shuffles(docs.sparkSession)
     tasks = max(1, BLOCKS * distinct.count() // TASK_ROWS)
-    dealt = (distinct.select("line", "simhash", F.posexplode("blocks").alias("number", "block"))
+    dealt = (distinct.select("line", "simhash", F.posexplode(F.array(*BLOCK_COLUMNS)).alias("number", "block"))
              .select("line", "simhash", "number", F.xxhash64("number", "block").alias("shared"), F.lit(True).alias("home"))
              .withColumn("task", F.expr(f"pmod(shared, {tasks})")))
-    near = stored(square_tiles(dealt, "task", "line", 2 * TASK_ROWS).groupBy("task", "tile")
+    # One number for task and tile: Spark sorts by that much faster than by two.
+    near = stored(square_tiles(dealt, "task", "line", 2 * TASK_ROWS).withColumn("task", F.expr(f"tile * {tasks} + task"))
+                  .drop("tile", "home").groupBy("task")
                   .applyInPandas(_near_members, "number int, shared long, line long, simhash long").distinct(), "near-lines")
+    free_shuffles(docs.sparkSession)
 
     wanted = (distinct.join(near.select("line").distinct(), "line").groupBy(F.col("first.doc_id").alias("doc_id"))
               .agg(F.collect_set("line").alias("lines")))
@@ -335,16 +388,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             for text, lines in zip(batch["text"], batch["lines"]):
                 own = {int(np.uint64(xxhash.xxh3_64_intdigest(line)).view(np.int64)): line for line in plain_lines(text) if line}
                 found |= {line: own[line] for line in lines if line in own}
-            deciding = _hashes(list(found.values()))[1] if found else []
+            deciding = _deciding_words(*_words(list(found.values()))) if found else []
             yield pd.DataFrame({"line": np.array(list(found), np.int64), "text": list(found.values()), "deciding": [row.tobytes() for row in deciding]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("text", "lines")
     texts = stored(texts.mapInPandas(pick, "line long, text binary, deciding binary").dropDuplicates(["line"]), "line-texts")
+    free_shuffles(docs.sparkSession)
     compared = square_tiles(near.join(texts, "line").withColumn("home", F.lit(True)), "shared", "line", TILE_ROWS)
     tasks = 1 + near.count() // TEXT_ROWS  # many small groups a task, or one tile of a large group
-    groups = connected_groups(compared.groupBy(F.expr(f"pmod(shared, {tasks})").alias("task"), "tile").applyInPandas(_links, "a long, b long"))
+    compared = compared.withColumn("task", F.expr(f"tile * {tasks} + pmod(shared, {tasks})")).drop("tile", "home")
+    groups = connected_groups(compared.groupBy("task").applyInPandas(_links, "a long, b long"))
+    free_shuffles(docs.sparkSession)
 
-    member = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))
+    # A line that occurs once and is like no other repeats nothing.
+    member = (distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").where("times > 1 OR root IS NOT NULL")
+              .select("line", "first", F.coalesce("root", "line").alias("root")))
     kept = member.groupBy("root").agg(F.min("first").alias("kept"))
     kept = member.join(kept, "root").select("line", "kept")
     return (lines.join(kept, "line").where("doc_id <> kept.doc_id OR line_no <> kept.line_no")

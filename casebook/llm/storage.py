@@ -6,10 +6,11 @@ size, so joins with it are broadcast only when it really is small.
 
 from __future__ import annotations
 
+import gc
 import sys
 from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casebook.session import fresh_folder
 
@@ -21,6 +22,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of finished jobs now.
+
+    It does so once their plans are collected as garbage, which with a roomy driver may come
+    only after several more jobs have filled the executors' disks.  The latest plan stays in use
+    until another job has run, so a tiny one follows.
+    """
+    for _ in range(2):
+        gc.collect()
+        spark.range(1).count()
+        spark.sparkContext._jvm.System.gc()
+
+
 def remembered(name: str) -> dict:
     """A dictionary that a worker process keeps from one task to the next.
 

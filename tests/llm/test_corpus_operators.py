@@ -264,6 +264,48 @@ def test_many_pairs_of_lines_are_compared_together():
     assert fuzzy_lines._similar_pairs(*map(list, zip(*pairs))).tolist() == want
 
 
+def test_lines_with_few_other_words_need_no_edit_table(monkeypatch):
+    def table(*_):
+        raise AssertionError("filled an edit table")
+
+    draw = random.Random(7)
+    lines, others = [], []
+    for n in range(100):
+        words = prose(n, 60).split()
+        other = list(words)
+        del other[draw.randrange(20)]
+        other.insert(draw.randrange(20, 40), "added")
+        other[draw.randrange(40, 50)] = "replaced"
+        lines.append(" ".join(words).encode())
+        others.append(" ".join(other).encode())
+    monkeypatch.setattr(fuzzy_lines, "_within", table)
+    monkeypatch.setattr(fuzzy_lines, "edit_distance", table)
+    assert fuzzy_lines._similar_pairs(lines, others).all()
+
+
+def test_edits_by_words_are_never_fewer_than_the_edit_distance():
+    draw = random.Random(8)
+    for _ in range(3000):
+        a, b = (b" ".join(draw.choices([b"a", b"bc", b"abc", b"cab"], k=draw.randint(1, 9))) for _ in range(2))
+        assert not fuzzy_lines._few_words_differ(a, b, fuzzy_lines.edit_distance(a, b) - 1)
+
+
+def test_near_members_of_small_and_large_groups():
+    draw = np.random.default_rng(9)
+    rows = pd.DataFrame({"shared": draw.permutation(np.repeat(np.arange(40), np.arange(1, 41)))})
+    rows["number"], rows["line"] = 0, draw.integers(0, 300, len(rows))
+    rows["simhash"] = draw.choice(draw.integers(-2**63, 2**63 - 1, 12), len(rows))
+    rows["is_home"], rows["is_visitor"] = draw.random(len(rows)) < 0.5, draw.random(len(rows)) < 0.5
+    want = set()
+    for a in rows[rows["is_home"]].itertuples():
+        others = rows[rows["is_visitor"] & (rows["shared"] == a.shared) & (rows["line"] != a.line)]
+        if any(((a.simhash ^ b) & 2**64 - 1).bit_count() <= fuzzy_lines.MAX_BITS for b in others["simhash"].tolist()):
+            want.add((a.shared, a.line, a.simhash))
+    found = fuzzy_lines._near_members(rows)
+    assert 0 < len(want) < rows["is_home"].sum()
+    assert set(found[["shared", "line", "simhash"]].itertuples(index=False, name=None)) == want
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 16))
