@@ -20,18 +20,21 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import string
 import zlib
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from casebook.llm.storage import remembered
 from casebook.session import fresh_folder
@@ -42,83 +45,128 @@ LEVEL = 3
 # The dictionary is trained on this many documents, those with the smallest id hashes.
 DICTIONARY_DOCUMENTS = 500
 DICTIONARY_BYTES = 1 << 16
-# Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 200_000
-# Words without case and punctuation that a worker process remembers likewise.
-REMEMBERED_PIECES = 200_000
+# Characters of text whose words are looked up together, and words that the tokenizer takes in one call.
+TEXT_AT_ONCE = 1 << 22
+WORDS_AT_ONCE = 10_000
+# What a worker process remembers of words and their ids; about half a million words.
+REMEMBERED_BYTES = 1 << 24
 
 BLOCKS = ("part int, block int, first_id long, last_id long, tokens_before long, dictionary string, "
           "doc_ids array<long>, n_tokens array<long>, offsets array<long>, payload binary")
 
 
 # How byte-level tokenizers write each byte as a character: printable ones as themselves,
-# the others as the characters from 256 on.
+# the others as the characters from 256 on.  The space stays, to part words.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_CHARACTERS = "".join(chr(b if b in _PRINTABLE or b == 32 else 256 + _OTHERS.index(b)) for b in range(256))
 
-# An apostrophe may begin a contraction.
+# Latin letters with a lower case of one letter; punctuation without the apostrophe, which may
+# begin a contraction.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ſ]+"
 _PUNCTUATION = string.punctuation.replace("'", "")
 
 
-def _plain_word(tokenizer: Tokenizer, path: str, width: str) -> Callable[[str], bytes | None]:
-    """Ids of a word of Latin letters, perhaps with punctuation after it, straight from the
-    tokenizer's merge model; None for any other word.  Skipping the normalizer and splitter,
-    which leave such words whole, takes a third of the time."""
-    pieces = remembered(f"pieces of {path}")
-
-    def piece(text: str) -> bytes:
-        if (ids := pieces.get(text)) is None:
-            written = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = array("H" if width == "<u2" else "I", [t.id for t in tokenizer.model.tokenize(written)]).tobytes()
-            if len(pieces) > REMEMBERED_PIECES:
-                pieces.clear()
-            pieces[text] = ids
-        return ids
-
-    def ids(word: str) -> bytes | None:
-        stem = word.rstrip(_PUNCTUATION)
-        lower = stem.lower()
-        if not lower.isalpha() or not (lower.isascii() or max(stem) < "\u0250"):
-            return None
-        return piece(lower) + (piece(word[len(stem):]) if len(stem) < len(word) else b"")
+def _loaded(tokenizer_path: str) -> tuple[Tokenizer, dict]:
+    """The tokenizer of a file, and room to remember its words.  A worker process keeps the last
+    one, as loading takes long."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    with open(tokenizer_path, encoding="utf-8") as file:
+        definition = file.read()
+    kept = remembered("tokenizer")
+    if (found := kept.get(definition)) is None:
+        kept.clear()
+        found = kept[definition] = Tokenizer.from_str(definition), {}
+    return found
 
-    return ids
 
+def _word_encoder(tokenizer: Tokenizer, memory: dict, width: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from words to their serialized ids.
 
-def encoder(tokenizer_path: str, by_word: bool, end_id: int | None) -> Callable[[str | None], bytes]:
-    """A function from a text to its serialized ids; NULL counts as an empty text.
+    Most words are Latin letters, perhaps with punctuation after them.  The tokenizer's
+    normalizer and splitter would only lower-case and part these, which is done here for all
+    words together; its merge model then gets each distinct part once.  ``memory`` holds the parts
+    met before.
+    """
+    nothing = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+    merges = Tokenizer(tokenizer.model)
+    merges.pre_tokenizer = WhitespaceSplit()
+    # Parts hold no digits, so one between them shows where the ids of each end.
+    (mark,) = merges.encode("0", add_special_tokens=False).ids
+
+    def merged(texts: pa.Array) -> pa.Array:
+        written = " 0 ".join(texts.to_pylist())
+        if not written.isascii():
+            written = written.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        ids = np.array(merges.encode_batch_fast([written], add_special_tokens=False)[0].ids, width)
+        marks = np.flatnonzero(ids == mark)
+        ids = np.delete(ids, marks)
+        ends = np.concatenate(([0], marks - np.arange(len(marks)), [len(ids)])).astype(np.int64) * ids.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def parts(texts: pa.Array) -> pa.Array:
+        known, ids = memory.get("parts", nothing)
+        place = pc.index_in(texts, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        missing = place < 0
+        place[missing] = len(known) + np.arange(missing.sum())
+        new = texts.filter(pa.array(missing))
+        known = pa.concat_arrays([known, new])
+        ids = pa.concat_arrays([ids, *(merged(new[i:i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE))])
+        found = ids.take(pa.array(place))
+        # Once there is no room for more, begin again with the latest parts.
+        for kept in ((known, ids), (texts, found)):
+            if sum(a.nbytes for a in kept) <= REMEMBERED_BYTES:
+                memory["parts"] = kept
+                break
+        return found
+
+    def encode(words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, f"^{_LETTERS}[{re.escape(_PUNCTUATION)}]*$")
+        lower = pc.utf8_lower(words.filter(plain))
+        both = pa.concat_arrays([pc.utf8_rtrim(lower, _PUNCTUATION), pc.replace_substring_regex(lower, f"^{_LETTERS}", "")]).dictionary_encode()
+        ids = parts(both.dictionary).take(both.indices)
+        ids = pc.binary_join_element_wise(ids[:len(lower)], ids[len(lower):], pa.scalar(b"", pa.large_binary()))
+        others = tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        ids = pa.concat_arrays([ids, pa.array([np.array(e.ids, width).tobytes() for e in others], pa.large_binary())])
+        # Plain words came first; back to the order of the words.
+        return ids.take(pa.array(np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))))
+
+    return encode
+
+
+def encoder(tokenizer_path: str, by_word: bool, end_id: int | None) -> Callable[[Iterable[str | None]], Iterator[bytes]]:
+    """A function from texts to the serialized ids of each; NULL counts as an empty text.
 
     ``by_word`` is for byte-level tokenizers that lower-case, drop white space and part
-    letters from punctuation: each distinct word is then encoded once and remembered.  The
-    ids are the same.
+    letters from punctuation: each distinct word of many texts is then encoded once.  The ids
+    are the same.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer, memory = _loaded(tokenizer_path)
     width = "<u2" if tokenizer.get_vocab_size(with_added_tokens=True) <= 65_536 else "<u4"
     end = b"" if end_id is None else np.array([end_id], width).tobytes()
-    plain, known = _plain_word(tokenizer, tokenizer_path, width), {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def remember(words: set[str]) -> None:
-        found = {word: plain(word) for word in words}
-        rest = [word for word, ids in found.items() if ids is None]
-        known.update(found)
-        known.update(zip(rest, encode(rest)))
-
-    def serialize(text: str | None) -> bytes:
-        text = text or ""
-        # str.split() also splits at these four, which tokenizers don't take for white space.
-        if not by_word or any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return encode([text])[0] + end
-        words = text.split()
-        if new := set(words).difference(known):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = set(words)
-            remember(new)
-        return b"".join(map(known.__getitem__, words)) + end
+    word_ids = _word_encoder(tokenizer, memory, width) if by_word else None
+
+    def together(texts: list[str]) -> Iterator[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        distinct = words.flatten().dictionary_encode()
+        ids = word_ids(distinct.dictionary).take(distinct.indices)
+        for joined in pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary())):
+            yield joined.as_py() + end
+
+    def serialize(texts: Iterable[str | None]) -> Iterator[bytes]:
+        held, length = [], 0
+        for text in texts:
+            text = text or ""
+            if not by_word:
+                yield np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, width).tobytes() + end
+                continue
+            held.append(text)
+            length += len(text)
+            if length >= TEXT_AT_ONCE:
+                yield from together(held)
+                held, length = [], 0
+        if held:
+            yield from together(held)
 
     serialize.width = width
     return serialize
@@ -145,7 +193,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, *, by_wor
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     serialize = encoder(tokenizer_path, by_word, end_id)
     sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS).toLocalIterator()
-    dictionary = train_dictionary(serialize(row["text"]) for row in sample)
+    dictionary = train_dictionary(serialize(row["text"] for row in sample))
     key = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(key, dictionary, int(serialize.width[-1]))], "hash string, dictionary binary, width int").write.parquet(f"{path}/dictionary")
 
@@ -165,8 +213,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, *, by_wor
                 "dictionary": [key], "doc_ids": [ids], "n_tokens": [counts], "offsets": [offsets], "payload": [b"".join(frames)]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                raw = serialize(text)
+            for doc_id, raw in zip(batch["doc_id"].astype("Int64"), serialize(batch["text"])):
                 ids.append(None if doc_id is pd.NA else int(doc_id))
                 counts.append(len(raw) // int(serialize.width[-1]))
                 frames.append(compressor.compress(raw))

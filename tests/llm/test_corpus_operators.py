@@ -15,6 +15,7 @@ from casebook.llm import (
     decontamination, fuzzy_lines, mixing, near_copies, personal_data, repeated_passages, token_counts, token_store, toxicity,
     vector_search,
 )
+from casebook.llm.storage import forget
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sal", "vor", "dip") for c in ("a", "o", "in", "es")]
 SCHEMA = "doc_id long, text string, lang string, source string, tokens string, score int, fingerprint string"
@@ -111,6 +112,45 @@ def test_token_store_round_trip(spark, odd, tmp_path):
                      8: tokenizer.encode("short", add_special_tokens=False).ids + [2]}
 
 
+def test_words_are_encoded_once(monkeypatch):
+    """The tokenizer gets each distinct word once, whatever its case and punctuation, and none
+    that an earlier task of the same process met; the ids stay those of the whole texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    given = []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            vars(self)["tokenizer"] = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.tokenizer, name, value)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(word for text in texts for word in text.split() if word.isalpha())
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    class Source:
+        from_str = staticmethod(lambda definition: Watched(Tokenizer.from_str(definition)))
+
+        def __new__(cls, model):
+            return Watched(Tokenizer(model))
+
+    monkeypatch.setattr(token_store, "Tokenizer", Source)
+    forget()
+    words = [f"{a}{b}{c}" for a in WORDS for b in WORDS for c in WORDS]
+    texts = [" ".join(words), " ".join(w.title() + "," for w in words), None, "Straße, ŒUVRE! it's 3.5"]
+    want = [np.array(e.ids, "<u2").tobytes() for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert list(token_store.encoder(path, True, None)(texts)) == want
+    assert len(given) == len(set(given)) >= len(words)
+    given.clear()
+    assert list(token_store.encoder(path, True, None)(texts[:2])) == want[:2]
+    assert not given
+    forget()
+
+
 def test_empty_tables(spark, odd):
     none = odd.where("false")
     assert near_copies.near_copy_groups(none).count() == 0
